@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +80,7 @@ def with_zscore(
     """Add each row's absolute z-score within its (scope, reading type) group."""
     keys = [*scope, group]
     stats = group_stats(df, keys, value)
-    return df.join(stats, keys, "left").select(
+    return df.join(stats, keys, "inner").select(
         *df.columns, score(F.col(value), F.col("_mean"), F.col("_std")).alias(out)
     )
 
@@ -100,7 +101,7 @@ def flag_and_replace(
     scored = with_zscore(df, scope, group, value, out="zscore")
     medians = exact_group_median(df, keys, value, out="_median", count_col=None)
     flagged = scored.withColumn("is_outlier", F.col("zscore") > F.lit(threshold))
-    joined = flagged.join(medians, keys, "left")
+    joined = flagged.join(medians, keys, "inner")
     out = joined.withColumn("_original", F.col(value)).withColumn(
         value, F.when(F.col("is_outlier"), F.col("_median")).otherwise(F.col(value))
     )
@@ -126,9 +127,11 @@ def clean(
     """Repeats out, incomplete rows out, outliers flagged and repaired.
 
     With the default scope statistics are per batch and reading type; see
-    :func:`clean_across_batches` for one pooled data set.
+    :func:`clean_across_batches` for one pooled data set. The deduplicated,
+    complete rows feed four branches (statistics, median sketch, median band,
+    rows), so they are persisted once instead of re-read and re-shuffled.
     """
-    complete = drop_incomplete(deduplicate(df))
+    complete = drop_incomplete(deduplicate(df)).persist(StorageLevel.MEMORY_AND_DISK)
     return flag_and_replace(
         complete,
         scope,
@@ -142,8 +145,8 @@ def clean(
 def clean_across_batches(df: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
     """Clean all batches as one data set: a re-sent reading is kept once
     (smallest batch id), and statistics pool every batch per reading type."""
-    once = deduplicate_across(df)
-    return flag_and_replace(drop_incomplete(once), scope=(), threshold=threshold)
+    once = drop_incomplete(deduplicate_across(df)).persist(StorageLevel.MEMORY_AND_DISK)
+    return flag_and_replace(once, scope=(), threshold=threshold)
 
 
 def duplicate_counts(df: DataFrame, batch_col: str = BATCH) -> DataFrame:

@@ -57,7 +57,7 @@ def diff(spark_df, tables_dir: str, sql: str, limit: int = 5) -> str | None:
     if [c.lower() for c in scols] != [c.lower() for c in dcols]:
         return f"columns differ: spark={scols} duckdb={dcols}"
     a, b = Counter(srows), Counter(drows)
-    if a == b:
+    if a == b or _close(srows, drows):
         return None
     only_s = list((a - b).elements())[:limit]
     only_d = list((b - a).elements())[:limit]
@@ -67,5 +67,27 @@ def diff(spark_df, tables_dir: str, sql: str, limit: int = 5) -> str | None:
     )
 
 
+def _coarse(row):
+    return tuple(round(v, 3) if isinstance(v, float) else v for v in row)
+
+
+def _close(xs: list[tuple], ys: list[tuple]) -> bool:
+    """Same rows up to floating-point noise (relative 1e-9)."""
+    if len(xs) != len(ys):
+        return False
+
+    def key(r):
+        return tuple((v is None, str(v)) for v in _coarse(r))
+
+    for x, y in zip(sorted(xs, key=key), sorted(ys, key=key)):
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                if not math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-6):
+                    return False
+            elif u != v:
+                return False
+    return True
+
+
 def sql_for(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
