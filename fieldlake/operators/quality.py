@@ -24,7 +24,10 @@ from fieldlake.schema import (
     logical_type,
 )
 
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
+
+def one_hour():
+    """A one-hour interval literal."""
+    return F.expr("INTERVAL 1 HOUR")
 
 
 class SchemaMismatch(ValueError):
@@ -148,7 +151,7 @@ def hour_grid(enriched: DataFrame) -> DataFrame:
     """Hourly points ``min_t + k hours`` up to ``max_t`` for each series."""
     bounds = series_bounds(enriched)
     return bounds.select(
-        *SERIES, F.explode(F.sequence("min_t", "max_t", ONE_HOUR)).alias("ts")
+        *SERIES, F.explode(F.sequence("min_t", "max_t", one_hour())).alias("ts")
     )
 
 
@@ -165,8 +168,8 @@ def gap_episodes(enriched: DataFrame) -> DataFrame:
     )
     return gaps.select(
         *SERIES,
-        (F.col("hour") + ONE_HOUR).alias("first_missing"),
-        (F.col("_next") - ONE_HOUR).alias("last_missing"),
+        (F.col("hour") + one_hour()).alias("first_missing"),
+        (F.col("_next") - one_hour()).alias("last_missing"),
         (
             (F.unix_seconds(F.col("_next")) - F.unix_seconds(F.col("hour"))) / 3600 - 1
         ).cast("long").alias("hours"),
@@ -177,7 +180,7 @@ def missing_hours(enriched: DataFrame) -> DataFrame:
     """Every hour of a series' span without a reading of that series."""
     return gap_episodes(enriched).select(
         *SERIES,
-        F.explode(F.sequence("first_missing", "last_missing", ONE_HOUR)).alias("hour_start"),
+        F.explode(F.sequence("first_missing", "last_missing", one_hour())).alias("hour_start"),
     )
 
 

@@ -302,6 +302,9 @@ def merge_published(
     partition it is reading in the same job.
     """
     keys = list(keys)
+    if not sinks.exists(spark, published_path):
+        sinks.write_published(new_rows, published_path, keys)
+        return
     existing = sinks.read_published(spark, published_path, keys)
     touched = new_rows.select(*keys).distinct()
     incoming = new_rows.select(BATCH).distinct()
@@ -338,6 +341,30 @@ def replace_published_batches(
     sinks.write_published(sinks.read_published(spark, staging, keys), published_path, keys)
 
 
+def reprocess(
+    spark: SparkSession,
+    landing_dir: str,
+    batches: DataFrame,
+    active_rules: DataFrame,
+    cleaned_dir: str,
+    transformed_dir: str,
+    published_path: str,
+) -> DataFrame:
+    """Re-run cleaning, enrichment and publication for ``batches`` (one
+    ``batch_id`` column) after their files were repaired.
+
+    Only those batches' stage outputs are replaced, and only the published
+    partitions they touch (before or after) are rewritten, keeping other
+    batches' rows there. Returns the outcome of the re-run files.
+    """
+    manifest = L.read_manifest(spark, landing_dir).join(batches, BATCH, "left_semi")
+    raw = L.scan(spark, L.readable_nonempty(manifest))
+    outcome = transform(spark, manifest, raw, active_rules, cleaned_dir, transformed_dir)
+    fresh = sinks.read_batches(spark, transformed_dir, ENRICHED_SCHEMA, batches)
+    replace_published_batches(spark, fresh, batches, published_path)
+    return outcome
+
+
 # ------------------------------------------------------------- whole run
 
 

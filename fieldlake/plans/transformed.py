@@ -174,10 +174,13 @@ def partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def stream_quality_totals(enriched: DataFrame, active_rules: DataFrame) -> DataFrame:
-    """Per reading type: rows, outliers, out-of-range rows and missing batteries."""
+def stream_quality_totals(
+    enriched: DataFrame, active_rules: DataFrame, by=(READING_TYPE,)
+) -> DataFrame:
+    """Per reading type (or ``by``): rows, outliers, out-of-range rows and
+    missing batteries."""
     ranged = with_range(enriched, active_rules)
-    return ranged.groupBy(READING_TYPE).agg(
+    return ranged.groupBy(*by).agg(
         F.count("*").alias("rows"),
         F.count_if(F.col("is_outlier")).alias("outliers"),
         F.count_if(F.coalesce(violates(), F.lit(False))).alias("out_of_range"),

@@ -23,6 +23,13 @@ from fieldlake.schema import BATCH, ENRICHED_COLUMNS, ENRICHED_SCHEMA
 PUBLISH_KEYS = ("date", "sensor_id")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through Hadoop's file system for the path."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _dynamic(writer):
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 

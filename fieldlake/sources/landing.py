@@ -93,51 +93,59 @@ def list_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 
-def _arrow_type_name(t) -> str:
-    """Physical type name as listings show it: string, double, int64, timestamp[ms]..."""
-    import pyarrow as pa
-
-    if pa.types.is_timestamp(t):
-        return f"timestamp[{t.unit}]"
-    if pa.types.is_large_string(t):
-        return "string"
-    return str(t)
-
-
-def _footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Read the Parquet footer of each listed file (no row data)."""
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    for pdf in batches:
-        names, types, counts = [], [], []
-        for path, size in zip(pdf["path"], pdf["size_bytes"]):
-            col_names = col_types = n = None
-            if size and size > 0:
-                try:
-                    if path.startswith("file:"):
-                        fs, p = pafs.LocalFileSystem(), path[len("file:") :]
-                        while p.startswith("//"):
-                            p = p[1:]
-                    else:
-                        fs, p = pafs.FileSystem.from_uri(path)
-                    with fs.open_input_file(p) as f:
-                        meta = pq.read_metadata(f)
-                    schema = meta.schema.to_arrow_schema()
-                    col_names = list(schema.names)
-                    col_types = [_arrow_type_name(t) for t in schema.types]
-                    n = int(meta.num_rows)
-                except Exception:
-                    col_names = col_types = n = None
-            names.append(col_names)
-            types.append(col_types)
-            counts.append(n)
-        out = pdf.copy()
-        out["footer_rows"] = pd.array(counts, dtype="Int64")
-        out["column_names"] = names
-        out["column_types"] = types
-        yield out[["file_name", "path", "arrived_at", "size_bytes", "footer_rows",
-                   "column_names", "column_types"]]
+def footer_reader():
+    """A ``mapInPandas`` function reading the Parquet footer of each listed file.
+
+    It is built by this factory so that Spark ships it to executors by value:
+    executors need pyarrow, not this package.
+    """
+
+    def read_footers(batches):
+        import pandas as pd
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        def type_name(t) -> str:
+            if pa.types.is_timestamp(t):
+                return f"timestamp[{t.unit}]"
+            if pa.types.is_large_string(t):
+                return "string"
+            return str(t)
+
+        for pdf in batches:
+            names, types, counts = [], [], []
+            for path, size in zip(pdf["path"], pdf["size_bytes"]):
+                col_names = col_types = n = None
+                if size and size > 0:
+                    try:
+                        if path.startswith("file:"):
+                            fs, p = pafs.LocalFileSystem(), path[len("file:") :]
+                            while p.startswith("//"):
+                                p = p[1:]
+                        else:
+                            fs, p = pafs.FileSystem.from_uri(path)
+                        with fs.open_input_file(p) as f:
+                            meta = pq.read_metadata(f)
+                        schema = meta.schema.to_arrow_schema()
+                        col_names = list(schema.names)
+                        col_types = [type_name(t) for t in schema.types]
+                        n = int(meta.num_rows)
+                    except Exception:
+                        col_names = col_types = n = None
+                names.append(col_names)
+                types.append(col_types)
+                counts.append(n)
+            out = pdf.copy()
+            out["footer_rows"] = pd.array(counts, dtype="Int64")
+            out["column_names"] = names
+            out["column_types"] = types
+            yield out[
+                ["file_name", "path", "arrived_at", "size_bytes", "footer_rows",
+                 "column_names", "column_types"]
+            ]
+
+    return read_footers
 
 
 def read_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -150,7 +158,7 @@ def read_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
         [f for f in MANIFEST_SCHEMA.fields if f.name != "batch_id"]
     )
     parts = max(1, min(listing.count() // 64 + 1, spark.sparkContext.defaultParallelism))
-    manifest = listing.repartition(parts).mapInPandas(_footers, footer_schema)
+    manifest = listing.repartition(parts).mapInPandas(footer_reader(), footer_schema)
     return manifest.withColumn(BATCH, batch_of(F.col("file_name"))).select(
         *[f.name for f in MANIFEST_SCHEMA.fields]
     )
