@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.missing import is_missing
-from fieldlake.operators.median import exact_group_median
+from fieldlake.operators.median import median_bracket, medians_from_bracket
 from fieldlake.schema import BATCH, CRITICAL_COLUMNS, READING_TYPE, VALUE
+from fieldlake.session import small_side
 
 DEFAULT_SCOPE = (BATCH,)
 OUTLIER_THRESHOLD = 3.0
@@ -79,7 +80,7 @@ def with_zscore(
 ) -> DataFrame:
     """Add each row's absolute z-score within its (scope, reading type) group."""
     keys = [*scope, group]
-    stats = group_stats(df, keys, value)
+    stats = small_side(group_stats(df, keys, value))
     return df.join(stats, keys, "inner").select(
         *df.columns, score(F.col(value), F.col("_mean"), F.col("_std")).alias(out)
     )
@@ -95,13 +96,27 @@ def flag_and_replace(
     keep_original: bool = False,
 ) -> DataFrame:
     """Flag rows scoring strictly above ``threshold`` and set their value to
-    the exact median of their group (computed before replacement)."""
+    the exact median of their group (computed before replacement).
+
+    Mean, deviation, size and the median bracket of every group come from one
+    aggregation, joined back once; the exact medians then need one more
+    partially aggregated shuffle over the narrow band around the middle.
+    """
     keys = [*scope, group]
     columns = df.columns
-    scored = with_zscore(df, scope, group, value, out="zscore")
-    medians = exact_group_median(df, keys, value, out="_median", count_col=None)
-    flagged = scored.withColumn("is_outlier", F.col("zscore") > F.lit(threshold))
-    joined = flagged.join(medians, keys, "inner")
+    profile = small_side(
+        df.groupBy(*keys).agg(
+            F.avg(value).alias("_mean"),
+            F.stddev_pop(value).alias("_std"),
+            *median_bracket(value),
+        )
+    )
+    with_profile = df.join(profile, keys, "inner")
+    medians = small_side(medians_from_bracket(with_profile, keys, value, "_median"))
+    scored = with_profile.withColumn(
+        "zscore", score(F.col(value), F.col("_mean"), F.col("_std"))
+    ).withColumn("is_outlier", F.col("zscore") > F.lit(threshold))
+    joined = scored.join(medians, keys, "inner")
     out = joined.withColumn("_original", F.col(value)).withColumn(
         value, F.when(F.col("is_outlier"), F.col("_median")).otherwise(F.col(value))
     )

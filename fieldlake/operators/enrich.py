@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.timestamps import format_iso_utc, parse_utc, written_date
 from fieldlake.operators.calibration import calibrate
 from fieldlake.schema import BATCH, ENRICHED_COLUMNS, READING_TYPE, SENSOR, TIMESTAMP, VALUE
+from fieldlake.session import small_side
 
 ROLLING_ROWS = 7
 
@@ -35,18 +36,21 @@ def unparsable_batches(cleaned: DataFrame, text: str = TIMESTAMP) -> DataFrame:
 
 def drop_unparsable_batches(parsed: DataFrame) -> DataFrame:
     """Keep only batches whose every row has a parsed ``_utc``."""
-    bad = parsed.where(F.col("_utc").isNull()).select(BATCH).distinct()
+    bad = small_side(parsed.where(F.col("_utc").isNull()).select(BATCH).distinct())
     return parsed.join(bad, BATCH, "left_anti")
 
 
 def series_order(time_col: str = "_utc"):
-    """Deterministic order of a series: time, then value and the other measures."""
+    """Deterministic order of a series: time, then value and the other
+    measures; the firmware version breaks the last ties, so distinct rows
+    always have a total order and the rolling mean never depends on input order."""
     return [
         F.col(time_col).asc_nulls_last(),
         F.col(VALUE).asc_nulls_last(),
         F.col("battery_level").asc_nulls_last(),
         F.col("msg_seq").asc_nulls_last(),
         F.col("rssi").asc_nulls_last(),
+        F.col("fw_version").asc_nulls_last(),
     ]
 
 

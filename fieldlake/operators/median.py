@@ -27,74 +27,79 @@ from pyspark.sql import functions as F
 DEFAULT_ACCURACY = 10_000
 
 
-def exact_group_median(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str = "value",
-    out: str = "median_value",
-    count_col: str | None = "readings",
-    accuracy: int = DEFAULT_ACCURACY,
+def median_bracket(value: str, accuracy: int = DEFAULT_ACCURACY):
+    """Aggregate expressions giving a group's size and a value bracket that
+    contains its middle ranks; combine them with other per-group aggregates
+    so the bracket costs no extra pass."""
+    margin = 2.0 / accuracy
+    return [
+        F.count(value).alias("_n"),
+        F.percentile_approx(
+            value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy
+        ).alias("_q"),
+    ]
+
+
+def medians_from_bracket(
+    rows: DataFrame, keys: Sequence[str], value: str, out: str
 ) -> DataFrame:
-    """One row per group: the exact median of ``value`` (nulls ignored).
+    """Exact medians from rows that carry their group's ``_n`` and ``_q``.
 
-    The median is the middle value, or the mean of the two middle values for
-    an even count, as numpy and pandas define it.
+    One partially aggregated shuffle counts the rows below the bracket and
+    each distinct value inside it; a window over those few rows per group
+    walks the cumulative counts to the middle value(s).
     """
     keys = list(keys)
-    v = F.col(value)
-    margin = 2.0 / accuracy
-    rows = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
-
-    sketch = rows.groupBy(*keys).agg(
-        F.count("*").alias("_n"),
-        F.percentile_approx(
-            "_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy
-        ).alias("_q"),
-    )
-    bounds = sketch.select(
-        *keys,
-        "_n",
-        ((F.col("_n") + 1) / 2).cast("long").alias("_r1"),
-        (F.col("_n") / 2).cast("long").alias("_r2_minus_1"),
-        F.col("_q")[0].alias("_lo"),
-        F.col("_q")[1].alias("_hi"),
-    ).withColumn("_r2", F.col("_r2_minus_1") + 1).drop("_r2_minus_1")
-
-    # Position of each row against its group's bracket: -1 below, 0 inside, 1 above.
-    pos = (
-        F.when(F.col("_v") < F.col("_lo"), F.lit(-1))
-        .when(F.col("_v") > F.col("_hi"), F.lit(1))
-        .otherwise(F.lit(0))
-    )
+    v, lo, hi = F.col(value), F.col("_q")[0], F.col("_q")[1]
+    pos = F.when(v < lo, F.lit(-1)).when(v > hi, F.lit(1)).otherwise(F.lit(0))
+    r1 = ((F.col("_n") + 1) / 2).cast("long")
+    r2 = (F.col("_n") / 2).cast("long") + 1
     counts = (
-        rows.join(bounds.select(*keys, "_lo", "_hi"), keys)
-        .withColumn("_pos", pos)
-        .groupBy(*keys, "_pos", F.when(F.col("_pos") == 0, F.col("_v")).alias("_bv"))
+        rows.where(v.isNotNull())
+        .select(*keys, pos.alias("_pos"), F.when(pos == 0, v).alias("_bv"),
+                r1.alias("_r1"), r2.alias("_r2"))
+        .where(F.col("_pos") <= 0)
+        .groupBy(*keys, "_pos", "_bv", "_r1", "_r2")
         .agg(F.count("*").alias("_c"))
     )
     # Rank interval (cum - c, cum] of each band value; the row for values below
-    # the band comes first with their total count.
+    # the band sorts first and carries their total count.
     w = Window.partitionBy(*keys).orderBy("_pos", "_bv").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = counts.withColumn("_cum", F.sum("_c").over(w)).join(
-        bounds.select(*keys, "_n", "_r1", "_r2"), keys
-    )
+    ranked = counts.withColumn("_cum", F.sum("_c").over(w)).where(F.col("_pos") == 0)
 
     def covers(rank: str):
         return (F.col("_cum") - F.col("_c") < F.col(rank)) & (F.col("_cum") >= F.col(rank))
 
-    picked = ranked.where(F.col("_pos") == 0).groupBy(*keys).agg(
+    picked = ranked.groupBy(*keys).agg(
         F.max(F.when(covers("_r1"), F.col("_bv"))).alias("_m1"),
         F.max(F.when(covers("_r2"), F.col("_bv"))).alias("_m2"),
-        F.first("_n").alias("_n"),
-    )
-    full = picked.select(
-        *keys, ((F.col("_m1") + F.col("_m2")) / 2).alias(out), F.col("_n").alias("_n")
     )
+    return picked.select(*keys, ((F.col("_m1") + F.col("_m2")) / 2).alias(out))
+
+
+def exact_group_median(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str = "value",
+    out: str = "median_value",
+    count_col: str | None = "readings",
+    accuracy: int = DEFAULT_ACCURACY,
+) -> DataFrame:
+    """One row per group: the exact median of ``value`` (nulls ignored).
+
+    The median is the middle value, or the mean of the two middle values for
+    an even count, as numpy and pandas define it.
+    """
+    keys = list(keys)
+    rows = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    bracket = rows.groupBy(*keys).agg(*median_bracket("_v", accuracy))
+    medians = medians_from_bracket(rows.join(bracket, keys), keys, "_v", out)
+    result = medians.join(bracket.select(*keys, "_n"), keys)
     if count_col:
-        return full.withColumnRenamed("_n", count_col)
-    return full.drop("_n")
+        return result.withColumnRenamed("_n", count_col)
+    return result.drop("_n")
 
 
 def approx_group_median(

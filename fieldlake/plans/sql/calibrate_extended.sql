@@ -36,7 +36,7 @@ enriched AS (
     substring(g.timestamp, 1, 10)::DATE AS date,
     avg(g.value) OVER (PARTITION BY g.batch_id, substring(g.timestamp, 1, 10)::DATE, g.sensor_id, g.reading_type) AS daily_avg_value,
     avg(g.value) OVER (PARTITION BY g.batch_id, g.sensor_id, g.reading_type
-                       ORDER BY g.utc, g.value, g.battery_level NULLS LAST, g.msg_seq NULLS LAST, g.rssi NULLS LAST
+                       ORDER BY g.utc, g.value, g.battery_level NULLS LAST, g.msg_seq NULLS LAST, g.rssi NULLS LAST, g.fw_version NULLS LAST
                        ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS "7d_rolling_avg",
     g.value * coalesce(r.multiplier, 1.0) + coalesce(r.offset_value, 0.0) AS normalized_value,
     strftime(g.utc, '%Y-%m-%dT%H:%M:%S') || '+0000' AS timestamp_iso

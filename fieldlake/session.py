@@ -81,6 +81,10 @@ def ensure_local_dir(path: str) -> None:
         os.makedirs(local_path(path), exist_ok=True)
 
 
+# Largest per-group table broadcast to every task (about 100 bytes a row).
+GROUP_TABLE_BROADCAST_ROWS = 500_000
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it is small.
 
@@ -90,3 +94,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def small_side(df: DataFrame, max_rows: int = GROUP_TABLE_BROADCAST_ROWS) -> DataFrame:
+    """A per-group result to join back to rows: computed once (persisted),
+    counted, and broadcast when it has at most ``max_rows`` rows.
+
+    Broadcasting keeps the large side where it is (no shuffle, no skew). A
+    larger table is returned unmarked, so the join shuffles and adaptive
+    execution splits any skewed partition.
+    """
+    kept = df.persist()
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    return kept

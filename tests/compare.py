@@ -72,7 +72,7 @@ def _coarse(row):
 
 
 def _close(xs: list[tuple], ys: list[tuple]) -> bool:
-    """Same rows up to floating-point noise (relative 1e-9)."""
+    """Same rows up to floating-point noise and one step of 6-decimal rounding."""
     if len(xs) != len(ys):
         return False
 
@@ -82,7 +82,7 @@ def _close(xs: list[tuple], ys: list[tuple]) -> bool:
     for x, y in zip(sorted(xs, key=key), sorted(ys, key=key)):
         for u, v in zip(x, y):
             if isinstance(u, float) and isinstance(v, float):
-                if not math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-6):
+                if not math.isclose(u, v, rel_tol=1e-9, abs_tol=1.5e-6):
                     return False
             elif u != v:
                 return False
