@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections import Counter
 
@@ -18,8 +19,12 @@ from fieldlake.sinks import parquet as sinks
 from .rows import hourly, raw
 
 
+def _norm(v):
+    return "NaN" if isinstance(v, float) and math.isnan(v) else v
+
+
 def bag(df):
-    return Counter(tuple(r[c] for c in ENRICHED_COLUMNS) for r in df.collect())
+    return Counter(tuple(_norm(r[c]) for c in ENRICHED_COLUMNS) for r in df.collect())
 
 
 def transformed_rows(spark, batches=("20250605", "20250606"), sensors=("007", "s2")):
