@@ -1,10 +1,9 @@
 """Enrichment of cleaned readings: dates, UTC times, averages and calibration.
 
 A batch whose cleaned rows contain a timestamp that cannot be parsed is left
-out whole; the other batches continue. The daily average and the seven-row
-rolling average are both windows over a series within a batch; the rolling
-window is applied first so that the daily window (a finer partitioning)
-reuses its shuffle.
+out whole; the other batches continue. The daily and the seven-row rolling
+averages are computed per series within a batch (see :func:`with_averages`
+for how a very large series is kept off a single task).
 """
 
 from __future__ import annotations
@@ -14,10 +13,13 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.timestamps import format_iso_utc, parse_utc, written_date
 from fieldlake.operators.calibration import calibrate
+from fieldlake.operators.rolling import largest_group, rolling_mean_blocked, rolling_mean_window
 from fieldlake.schema import BATCH, ENRICHED_COLUMNS, READING_TYPE, SENSOR, TIMESTAMP, VALUE
 from fieldlake.session import small_side
 
 ROLLING_ROWS = 7
+# Series larger than this are averaged in bounded blocks instead of one window task.
+HOT_SERIES_ROWS = 2_000_000
 
 
 def with_parsed_time(df: DataFrame, text: str = TIMESTAMP) -> DataFrame:
@@ -54,19 +56,33 @@ def series_order(time_col: str = "_utc"):
     ]
 
 
-def with_averages(df: DataFrame, time_col: str = "_utc", rows: int = ROLLING_ROWS) -> DataFrame:
+def with_averages(
+    df: DataFrame,
+    time_col: str = "_utc",
+    rows: int = ROLLING_ROWS,
+    hot_series_rows: int = HOT_SERIES_ROWS,
+) -> DataFrame:
     """Add ``7d_rolling_avg`` (this row and up to ``rows - 1`` before it in its
-    batch series) and ``daily_avg_value`` (batch, written date, sensor, type)."""
+    batch series) and ``daily_avg_value`` (batch, written date, sensor, type).
+
+    While every series fits one task, both are windows sharing one shuffle
+    (the rolling window first, so the finer daily window reuses its
+    partitioning). When a series exceeds ``hot_series_rows``, the rolling
+    mean runs in bounded blocks and the daily mean is an aggregation joined
+    back, so no task holds a whole series.
+    """
     series = [BATCH, SENSOR, READING_TYPE]
-    rolling = (
-        Window.partitionBy(*series)
-        .orderBy(*series_order(time_col))
-        .rowsBetween(-(rows - 1), Window.currentRow)
-    )
-    daily = Window.partitionBy(*series, "date")
-    return df.withColumn("7d_rolling_avg", F.avg(VALUE).over(rolling)).withColumn(
-        "daily_avg_value", F.avg(VALUE).over(daily)
+    order = series_order(time_col)
+    if largest_group(df, series) <= hot_series_rows:
+        daily = Window.partitionBy(*series, "date")
+        return rolling_mean_window(df, series, order, VALUE, "7d_rolling_avg", rows).withColumn(
+            "daily_avg_value", F.avg(VALUE).over(daily)
+        )
+    rolled = rolling_mean_blocked(df, series, order, VALUE, "7d_rolling_avg", rows)
+    daily_means = small_side(
+        df.groupBy(*series, "date").agg(F.avg(VALUE).alias("daily_avg_value"))
     )
+    return rolled.join(daily_means, [*series, "date"], "inner")
 
 
 def enrich(cleaned: DataFrame, active_rules: DataFrame) -> DataFrame:

@@ -1,0 +1,114 @@
+"""Row-based rolling means that stay balanced when one series is huge.
+
+A window ``partitionBy(series).orderBy(...).rowsBetween(-6, 0)`` puts every
+row of a series in one task. Readings from unconfigured devices share one
+sensor id, so a single series can hold a large share of a batch. Here:
+
+1. rows are range-partitioned on (series, order) and sorted within tasks,
+   so a large series spans many tasks;
+2. each row gets its place in the series: per (task, series) the first
+   ``monotonically_increasing_id`` and a row count form a small table whose
+   running sums give each task's offset (the ids are consecutive within a
+   task). The numbered rows are checkpointed to the shared folder, so a
+   retried task cannot renumber them;
+3. rows are cut into fixed-size blocks of the series; the last ``rows - 1``
+   rows of each block are copied into the next block as read-only context,
+   and the window runs per block.
+
+Every window partition then holds at most ``block_rows + rows - 1`` rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fieldlake.session import small_side, work_dir
+
+DEFAULT_BLOCK_ROWS = 65_536
+
+
+def rolling_mean_window(
+    df: DataFrame,
+    series: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    out: str,
+    rows: int = 7,
+) -> DataFrame:
+    """The plain window: fine while every series fits one task."""
+    w = Window.partitionBy(*series).orderBy(*order).rowsBetween(-(rows - 1), Window.currentRow)
+    return df.withColumn(out, F.avg(value).over(w))
+
+
+def rolling_mean_blocked(
+    df: DataFrame,
+    series: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    out: str,
+    rows: int = 7,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """Mean of each row and up to ``rows - 1`` rows before it in its series,
+    computed in bounded blocks (see the module notes)."""
+    if block_rows < rows - 1:
+        raise ValueError("a block must hold at least rows - 1 rows of context")
+    series = list(series)
+    columns = df.columns
+    work_dir(df.sparkSession)  # checkpoints go to the shared folder
+    keys = [*[F.col(c).asc_nulls_last() for c in series], *order]
+    numbered = (
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_task", F.spark_partition_id())
+        .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    spans = numbered.groupBy("_task", *series).agg(
+        F.min("_id").alias("_first"), F.count("*").alias("_n")
+    )
+    before = Window.partitionBy(*series).orderBy("_task").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    renamed = {c: f"_key{i}" for i, c in enumerate(series)}
+    offsets = small_side(
+        spans.select(
+            *[F.col(c).alias(renamed[c]) for c in series],
+            F.col("_task").alias("_otask"),
+            "_first",
+            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+        )
+    )
+    match = [F.col(c).eqNullSafe(F.col(renamed[c])) for c in series] + [
+        F.col("_task") == F.col("_otask")
+    ]
+    indexed = numbered.join(offsets, match).select(
+        *columns, (F.col("_before") + F.col("_id") - F.col("_first")).alias("_idx")
+    )
+    block = F.floor(F.col("_idx") / block_rows)
+    own = indexed.withColumn("_block", block).withColumn("_context", F.lit(False))
+    context = (
+        indexed.where(F.col("_idx") % block_rows >= block_rows - (rows - 1))
+        .withColumn("_block", block + 1)
+        .withColumn("_context", F.lit(True))
+    )
+    w = (
+        Window.partitionBy(*series, "_block")
+        .orderBy("_idx")
+        .rowsBetween(-(rows - 1), Window.currentRow)
+    )
+    return (
+        own.unionByName(context)
+        .withColumn(out, F.avg(value).over(w))
+        .where(~F.col("_context"))
+        .select(*columns, out)
+    )
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of the largest group (one partially aggregated pass)."""
+    row = df.groupBy(*keys).count().agg(F.max("count")).first()
+    return int(row[0] or 0)

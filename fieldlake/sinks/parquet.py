@@ -37,14 +37,17 @@ def _dynamic(writer):
 def write_batches(df: DataFrame, path: str, sort_by: Sequence[str] | None = None) -> None:
     """Store rows partitioned by batch, replacing only the batches present.
 
-    With ``sort_by``, rows are range-partitioned on (batch, sort keys) and
-    sorted within each task, so every batch folder's files, read in name
-    order, hold the batch in that order -- and a large batch is still
-    written by many tasks.
+    Rows are rebalanced on the batch first: each batch lands in few files,
+    and adaptive execution splits a very large batch over several tasks.
+    With ``sort_by``, rows are instead range-partitioned on (batch, sort
+    keys) and sorted within each task, so every batch folder's files, read
+    in name order, hold the batch in that order.
     """
     if sort_by:
         keys = [BATCH, *sort_by]
         df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    else:
+        df = df.hint("rebalance", BATCH)
     _dynamic(df.write.partitionBy(BATCH)).parquet(path)
 
 
@@ -70,20 +73,14 @@ def write_published(
     """Write rows partitioned by ``keys`` (date, then sensor), replacing only
     the partitions present in ``df``.
 
-    Rows are hash-clustered on the keys first so each partition folder gets
-    one file per writing task that holds it. The task count follows the
-    cluster's parallelism, not adaptive coalescing, because a write with many
-    small partitions is bound by file creation, which must not fall to a
-    single task.
+    Rows are rebalanced on the keys: each partition folder gets few files,
+    small partitions share a writing task, and adaptive execution splits a
+    partition that holds a large share of the rows (a busy shared sensor id
+    on one day) over several tasks instead of one.
     """
     keys = list(keys)
-    spark = df.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism,
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
     (
-        _dynamic(df.repartition(tasks, *keys).write.partitionBy(*keys))
+        _dynamic(df.hint("rebalance", *keys).write.partitionBy(*keys))
         .option("compression", "snappy")
         .parquet(path)
     )
