@@ -9,12 +9,14 @@ observed hour with the next one.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlake.functions.missing import is_missing
 from fieldlake.functions.timestamps import hour_start, iso_to_instant
-from fieldlake.operators.calibration import out_of_range
+from fieldlake.operators.calibration import out_of_range, violates, with_range
 from fieldlake.schema import (
     EXPECTED_LOGICAL_TYPES,
     READING_TYPE,
@@ -214,47 +216,88 @@ def time_coverage(enriched: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(enriched: DataFrame, rules: DataFrame) -> DataFrame:
+@dataclass
+class Sections:
+    """The quality report's sections, each a small persisted result."""
+
+    out_of_range: DataFrame  # reading_type, out_of_range_count (violating types only)
+    missing: DataFrame  # reading_type, pct_missing_value, pct_missing_battery
+    anomaly: DataFrame  # reading_type, pct_anomalous
+    gaps: DataFrame  # sensor_id, reading_type, missing_hours
+    coverage: DataFrame  # sensor_id, first_record, last_record, total_coverage_seconds
+
+
+def sections(enriched: DataFrame, rules: DataFrame) -> Sections:
+    """All sections from three passes over the rows: one aggregation per
+    reading type (ranges, missing values and anomalies together), one per
+    series and one per sensor. Results are small and persisted, so the
+    long-form report and the CSV report share them."""
+    ranged = with_range(enriched, rules)
+    n = F.count("*")
+    per_type = [
+        F.count_if(F.coalesce(violates(VALUE), F.lit(False))).alias("out_of_range_count"),
+        (F.count_if(is_missing(VALUE)) * 100.0 / n).alias("pct_missing_value"),
+        (F.count_if(is_missing("battery_level")) * 100.0 / n).alias("pct_missing_battery"),
+    ]
+    flagged = "is_outlier" in enriched.columns
+    if flagged:
+        per_type.append((F.count_if(F.col("is_outlier")) * 100.0 / n).alias("pct_anomalous"))
+    by_type = ranged.groupBy(READING_TYPE).agg(*per_type).persist()
+    anomaly = (
+        by_type.select(READING_TYPE, "pct_anomalous")
+        if flagged
+        else anomaly_rates(enriched)
+    )
+    return Sections(
+        out_of_range=by_type.where(F.col("out_of_range_count") > 0).select(
+            READING_TYPE, "out_of_range_count"
+        ),
+        missing=by_type.select(READING_TYPE, "pct_missing_value", "pct_missing_battery"),
+        anomaly=anomaly,
+        gaps=hourly_gaps(enriched).persist(),
+        coverage=time_coverage(enriched).persist(),
+    )
+
+
+def quality_report(enriched: DataFrame, rules: DataFrame, parts: Sections | None = None) -> DataFrame:
     """All report sections as long-form rows:
     ``section, sensor_id, reading_type, metric, value``.
 
     Raises :class:`SchemaMismatch` before any metric when column types are wrong.
     """
     check_types(enriched)
+    parts = parts or sections(enriched, rules)
     null_s = F.lit(None).cast("string")
 
     def rows(df, section, sensor, rtype, metrics):
-        parts = [
-            df.select(
+        out = None
+        for metric, expr in metrics:
+            part = df.select(
                 F.lit(section).alias("section"),
                 sensor.alias("sensor_id"),
                 rtype.alias("reading_type"),
                 F.lit(metric).alias("metric"),
                 expr.cast("double").alias("value"),
             )
-            for metric, expr in metrics
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+            out = part if out is None else out.unionByName(part)
         return out
 
-    sections = [
-        rows(range_violations(enriched, rules), "out_of_range", null_s, F.col(READING_TYPE),
+    pieces = [
+        rows(parts.out_of_range, "out_of_range", null_s, F.col(READING_TYPE),
              [("out_of_range_count", F.col("out_of_range_count"))]),
-        rows(missing_rates(enriched), "missing", null_s, F.col(READING_TYPE),
+        rows(parts.missing, "missing", null_s, F.col(READING_TYPE),
              [("pct_missing_value", F.col("pct_missing_value")),
               ("pct_missing_battery", F.col("pct_missing_battery"))]),
-        rows(anomaly_rates(enriched), "anomaly", null_s, F.col(READING_TYPE),
+        rows(parts.anomaly, "anomaly", null_s, F.col(READING_TYPE),
              [("pct_anomalous", F.col("pct_anomalous"))]),
-        rows(hourly_gaps(enriched), "hourly_gaps", F.col(SENSOR), F.col(READING_TYPE),
+        rows(parts.gaps, "hourly_gaps", F.col(SENSOR), F.col(READING_TYPE),
              [("missing_hours", F.col("missing_hours"))]),
-        rows(time_coverage(enriched), "coverage", F.col(SENSOR), null_s,
+        rows(parts.coverage, "coverage", F.col(SENSOR), null_s,
              [("first_record", F.unix_seconds("first_record")),
               ("last_record", F.unix_seconds("last_record")),
               ("total_coverage", F.col("total_coverage_seconds"))]),
     ]
-    out = sections[0]
-    for s in sections[1:]:
-        out = out.unionByName(s)
+    out = pieces[0]
+    for p in pieces[1:]:
+        out = out.unionByName(p)
     return out

@@ -244,19 +244,23 @@ def schema_types(enriched: DataFrame) -> DataFrame:
 
 def validate(enriched: DataFrame, active_rules: DataFrame, report_path: str | None = None) -> DataFrame:
     """Check types (raising on any mismatch), then return the long-form
-    quality report; with ``report_path`` also write the one-row CSV report."""
-    report = Q.quality_report(enriched, active_rules)
+    quality report; with ``report_path`` also write the one-row CSV report.
+    Both outputs are built from the same small section results."""
+    Q.check_types(enriched)
+    parts = Q.sections(enriched, active_rules)
+    report = Q.quality_report(enriched, active_rules, parts)
     if report_path:
         sinks.write_report_csv(
             {
                 "Schema Types": schema_types(enriched),
-                "Out-of-Range Counts": Q.range_violations(enriched, active_rules),
-                "Missing Values %": Q.missing_rates(enriched),
-                "Anomaly %": Q.anomaly_rates(enriched),
-                "Hourly Gaps": Q.hourly_gaps(enriched).orderBy(
-                    F.desc("missing_hours"), "sensor_id", "reading_type"
+                "Out-of-Range Counts": parts.out_of_range,
+                "Missing Values %": parts.missing,
+                "Anomaly %": parts.anomaly,
+                "Hourly Gaps": (
+                    parts.gaps,
+                    [-F.col("missing_hours"), F.col("sensor_id"), F.col("reading_type")],
                 ),
-                "Time Coverage": Q.time_coverage(enriched).orderBy("sensor_id"),
+                "Time Coverage": (parts.coverage, [F.col("sensor_id")]),
             },
             report_path,
         )

@@ -116,21 +116,29 @@ def read_consolidated(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENRICHED_SCHEMA).parquet(path).select(*ENRICHED_COLUMNS)
 
 
-def write_report_csv(sections: dict[str, DataFrame], path: str) -> None:
+def write_report_csv(sections: dict, path: str) -> None:
     """Write the quality report as CSV: one header of section names and one
     row whose cells hold each section's records as a JSON array.
 
-    Each section is first reduced to one JSON text per section; the six are
-    then joined into a single row. The report's one-row shape puts each
-    section in one cell, so this is meant for report-sized sections.
+    ``sections`` maps a header to a DataFrame, or to ``(DataFrame, keys)``
+    where ``keys`` are column expressions giving the record order. Each
+    section is reduced to one JSON text and the cells are pivoted into a
+    single row. The report's one-row shape puts each section in one cell,
+    so this is meant for report-sized sections.
     """
     cells = None
-    for name, df in sections.items():
+    for name, spec in sections.items():
+        df, keys = spec if isinstance(spec, tuple) else (spec, [])
+        record = F.struct(*df.columns)
+        if keys:
+            entry = F.struct(F.struct(*keys).alias("k"), record.alias("r"))
+            records = F.transform(F.sort_array(F.collect_list(entry)), lambda e: e["r"])
+        else:
+            records = F.collect_list(record)
         cell = df.agg(
             F.lit(name).alias("section"),
             F.coalesce(
-                F.to_json(F.collect_list(F.struct(*df.columns)), {"ignoreNullFields": "false"}),
-                F.lit("[]"),
+                F.to_json(records, {"ignoreNullFields": "false"}), F.lit("[]")
             ).alias("cell"),
         )
         cells = cell if cells is None else cells.unionByName(cell)
