@@ -186,7 +186,7 @@ def transform_outcomes(manifest: DataFrame, raw_rows: DataFrame, active_rules: D
     """
     files = L.parquet_files(manifest)
     eligible = files.where(
-        F.col("column_names").isNotNull() & (F.col("footer_rows") > 0) & ~_lacks_critical()
+        F.col("column_names").isNotNull() & ~L.known_empty() & ~_lacks_critical()
     ).select(BATCH)
     cleaned = clean(raw_rows.join(eligible, BATCH, "left_semi"))
     return _outcome(files, cleaned), cleaned, enrich(cleaned, active_rules)
@@ -208,7 +208,7 @@ def transform(
     """
     files = L.parquet_files(manifest)
     eligible = files.where(
-        F.col("column_names").isNotNull() & (F.col("footer_rows") > 0) & ~_lacks_critical()
+        F.col("column_names").isNotNull() & ~L.known_empty() & ~_lacks_critical()
     ).select(BATCH)
     sinks.write_batches(clean(raw_rows.join(eligible, BATCH, "left_semi")), cleaned_dir)
     cleaned = sinks.read_batches(spark, cleaned_dir, CLEANED_SCHEMA, eligible)

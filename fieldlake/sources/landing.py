@@ -287,5 +287,11 @@ def after_mark(manifest: DataFrame, mark: str | None) -> DataFrame:
     return files
 
 
+def known_empty() -> Column:
+    """The footer says the file has no rows (an unknown count is not empty)."""
+    return F.coalesce(F.col("footer_rows") == 0, F.lit(False))
+
+
 def readable_nonempty(files: DataFrame) -> DataFrame:
-    return files.where(F.col("column_names").isNotNull() & (F.col("footer_rows") > 0))
+    """Files whose footer could be read and does not say they are empty."""
+    return files.where(F.col("column_names").isNotNull() & ~known_empty())
