@@ -89,7 +89,8 @@ def enrich(cleaned: DataFrame, active_rules: DataFrame) -> DataFrame:
     """The transformed stage: cleaned rows of fully parsable batches with
     ``date``, ``daily_avg_value``, ``7d_rolling_avg``, ``normalized_value``,
     the UTC ``timestamp`` and ``timestamp_iso``."""
-    parsed = drop_unparsable_batches(with_parsed_time(cleaned))
+    # Read twice (series sizes, then the windows), so computed once.
+    parsed = drop_unparsable_batches(with_parsed_time(cleaned)).persist()
     averaged = with_averages(parsed)
     calibrated = calibrate(averaged, active_rules)
     out = calibrated.withColumn(TIMESTAMP, F.col("_utc")).withColumn(

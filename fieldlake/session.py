@@ -12,7 +12,6 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,15 +71,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 # Largest per-group table broadcast to every task (about 100 bytes a row).
 GROUP_TABLE_BROADCAST_ROWS = 500_000
 
