@@ -11,14 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.missing import is_missing
 from fieldlake.operators.median import median_bracket, medians_from_bracket
 from fieldlake.schema import BATCH, CRITICAL_COLUMNS, READING_TYPE, VALUE
-from fieldlake.session import small_side
+from fieldlake.session import keep, small_side
 
 DEFAULT_SCOPE = (BATCH,)
 OUTLIER_THRESHOLD = 3.0
@@ -146,7 +145,7 @@ def clean(
     complete rows feed four branches (statistics, median sketch, median band,
     rows), so they are persisted once instead of re-read and re-shuffled.
     """
-    complete = drop_incomplete(deduplicate(df)).persist(StorageLevel.MEMORY_AND_DISK)
+    complete = keep(drop_incomplete(deduplicate(df)))
     return flag_and_replace(
         complete,
         scope,
@@ -160,7 +159,7 @@ def clean(
 def clean_across_batches(df: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
     """Clean all batches as one data set: a re-sent reading is kept once
     (smallest batch id), and statistics pool every batch per reading type."""
-    once = drop_incomplete(deduplicate_across(df)).persist(StorageLevel.MEMORY_AND_DISK)
+    once = keep(drop_incomplete(deduplicate_across(df)))
     return flag_and_replace(once, scope=(), threshold=threshold)
 
 

@@ -15,7 +15,7 @@ from fieldlake.functions.timestamps import format_iso_utc, parse_utc, written_da
 from fieldlake.operators.calibration import calibrate
 from fieldlake.operators.rolling import largest_group, rolling_mean_blocked, rolling_mean_window
 from fieldlake.schema import BATCH, ENRICHED_COLUMNS, READING_TYPE, SENSOR, TIMESTAMP, VALUE
-from fieldlake.session import small_side
+from fieldlake.session import keep, small_side
 
 ROLLING_ROWS = 7
 # Series larger than this are averaged in bounded blocks instead of one window task.
@@ -90,7 +90,7 @@ def enrich(cleaned: DataFrame, active_rules: DataFrame) -> DataFrame:
     ``date``, ``daily_avg_value``, ``7d_rolling_avg``, ``normalized_value``,
     the UTC ``timestamp`` and ``timestamp_iso``."""
     # Read twice (series sizes, then the windows), so computed once.
-    parsed = drop_unparsable_batches(with_parsed_time(cleaned)).persist()
+    parsed = keep(drop_unparsable_batches(with_parsed_time(cleaned)))
     averaged = with_averages(parsed)
     calibrated = calibrate(averaged, active_rules)
     out = calibrated.withColumn(TIMESTAMP, F.col("_utc")).withColumn(

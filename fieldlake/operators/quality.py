@@ -25,6 +25,7 @@ from fieldlake.schema import (
     VALUE,
     logical_type,
 )
+from fieldlake.session import keep
 
 
 def one_hour():
@@ -242,7 +243,7 @@ def sections(enriched: DataFrame, rules: DataFrame) -> Sections:
     flagged = "is_outlier" in enriched.columns
     if flagged:
         per_type.append((F.count_if(F.col("is_outlier")) * 100.0 / n).alias("pct_anomalous"))
-    by_type = ranged.groupBy(READING_TYPE).agg(*per_type).persist()
+    by_type = keep(ranged.groupBy(READING_TYPE).agg(*per_type))
     anomaly = (
         by_type.select(READING_TYPE, "pct_anomalous")
         if flagged
@@ -254,8 +255,8 @@ def sections(enriched: DataFrame, rules: DataFrame) -> Sections:
         ),
         missing=by_type.select(READING_TYPE, "pct_missing_value", "pct_missing_battery"),
         anomaly=anomaly,
-        gaps=hourly_gaps(enriched).persist(),
-        coverage=time_coverage(enriched).persist(),
+        gaps=keep(hourly_gaps(enriched)),
+        coverage=keep(time_coverage(enriched)),
     )
 
 

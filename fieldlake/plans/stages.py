@@ -38,6 +38,7 @@ from fieldlake.schema import (
 from fieldlake.sinks import parquet as sinks
 from fieldlake.sources import landing as L
 from fieldlake.sources.marks import MarkStore
+from fieldlake.session import cache_scope, keep
 
 CLEANED_SCHEMA = T.StructType(
     [*RAW_SCHEMA.fields, T.StructField("is_outlier", T.BooleanType())]
@@ -129,7 +130,7 @@ def ingest(
     sinks.write_batches(plan.rows, store_dir)
     stored = sinks.read_batches(spark, store_dir, RAW_SCHEMA)
     summary = ingest_summary(stored.join(plan.considered.select(BATCH), BATCH, "left_semi"))
-    summary = summary.persist()
+    summary = keep(summary)
     new_mark = summary.agg(F.max(BATCH)).first()[0]
     if new_mark is not None:
         marks.advance(new_mark)
@@ -210,9 +211,11 @@ def transform(
     eligible = files.where(
         F.col("column_names").isNotNull() & ~L.known_empty() & ~_lacks_critical()
     ).select(BATCH)
-    sinks.write_batches(clean(raw_rows.join(eligible, BATCH, "left_semi")), cleaned_dir)
+    with cache_scope():
+        sinks.write_batches(clean(raw_rows.join(eligible, BATCH, "left_semi")), cleaned_dir)
     cleaned = sinks.read_batches(spark, cleaned_dir, CLEANED_SCHEMA, eligible)
-    sinks.write_batches(enrich(cleaned, active_rules), transformed_dir)
+    with cache_scope():
+        sinks.write_batches(enrich(cleaned, active_rules), transformed_dir)
     return _outcome(files, cleaned)
 
 

@@ -13,8 +13,11 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +74,39 @@ def local_path(path: str) -> str:
     return path
 
 
+_scopes = threading.local()
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Persist ``df`` (memory, spilling to disk) for reuse by several branches.
+
+    Inside :func:`cache_scope` the table is released when the scope ends.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stack = getattr(_scopes, "stack", None)
+    if stack:
+        stack[-1].append(kept)
+    return kept
+
+
+@contextmanager
+def cache_scope():
+    """Release every table persisted through :func:`keep` within the block.
+
+    Jobs that finish their work inside the block (writes, stream micro-batches)
+    use it so that a long-running process does not accumulate cached data.
+    """
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    stack.append([])
+    try:
+        yield
+    finally:
+        for df in stack.pop():
+            df.unpersist()
+
+
 # Largest per-group table broadcast to every task (about 100 bytes a row).
 GROUP_TABLE_BROADCAST_ROWS = 500_000
 
@@ -94,7 +130,7 @@ def small_side(df: DataFrame, max_rows: int = GROUP_TABLE_BROADCAST_ROWS) -> Dat
     larger table is returned unmarked, so the join shuffles and adaptive
     execution splits any skewed partition.
     """
-    kept = df.persist()
+    kept = keep(df)
     if kept.count() <= max_rows:
         return F.broadcast(kept)
     return kept
