@@ -249,8 +249,13 @@ def file_outcomes(manifest: DataFrame, rows_with_file: DataFrame) -> DataFrame:
     ``rows_read`` counts rows actually scanned; a file whose count differs
     from its footer is reported unreadable with ``rows_read`` 0.
     """
+    # Count decoded rows: a bare count is answered from page headers without
+    # decoding values, which would miss damaged pages. A hash of every data
+    # column cannot be pruned, so each counted row was actually read.
+    data = [c for c in rows_with_file.columns if c not in ("_file_name", BATCH)]
+    decoded = F.sum(F.xxhash64(*data) * 0 + 1)
     counts = rows_with_file.groupBy(F.col("_file_name").alias("file_name")).agg(
-        F.count("*").alias("_scanned")
+        F.coalesce(decoded, F.lit(0)).alias("_scanned")
     )
     files = parquet_files(manifest).join(counts, "file_name", "left")
     scanned = F.coalesce(F.col("_scanned"), F.lit(0))

@@ -99,3 +99,4 @@ def test_ingest_runs_and_mark(spark, scratch):
     landing_files._write(os.path.join(folder, "20250600_gw1.parquet"), landing_files.GOOD)
     third = stages.ingest(spark, folder, store, marks)
     assert third.stored.count() == 0 and marks.current() == "20250607_gw1"
+
