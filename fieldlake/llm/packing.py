@@ -206,8 +206,11 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = CA
     return documents.select("doc_id", "text").mapInArrow(pack_task, f"doc_id {kind}, {PIECES}")
 
 
+def vocabulary_file() -> str:
+    """The 50k byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def packed_documents(spark: SparkSession, tables: str, tokenizer_file: str | None = None) -> DataFrame:
-    """All documents in sequences of 2,048 tokens. ``tokenizer_file`` defaults to
-    the 50k byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(read_documents(spark, tables), path)
+    """All documents in sequences of 2,048 tokens."""
+    return pack_documents(read_documents(spark, tables), tokenizer_file or vocabulary_file())
