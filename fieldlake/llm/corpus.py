@@ -23,7 +23,5 @@ def text_bytes(documents: DataFrame) -> int:
 
 
 def group_count(spark: SparkSession, total: int, each: int) -> int:
-    """Groups of about ``each`` units, and several for every shuffle
-    partition, so that hashing spreads them evenly."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(4 * partitions, math.ceil(total / each))
+    """Groups of about ``each`` units, but no fewer than shuffle partitions."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / each))

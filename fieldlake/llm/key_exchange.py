@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Text in a group, and in the keys of a bucket, in bytes.
-GROUP_BYTES = 8 << 20
+# Text in a group, and text whose keys fall in one bucket, in bytes.
+GROUP_BYTES, BUCKET_BYTES = 4 << 20, 32 << 20
 
 SENT = "bucket int, group int, keys binary, numbers binary"
 ANSWERED = "group int, keys binary, numbers binary"

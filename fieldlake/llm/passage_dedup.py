@@ -82,7 +82,9 @@ def remove_repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_
     without ``doc_id`` are left out, and rows that share one don't count as
     earlier than each other. Runs are compared by 64-bit hash.
     """
-    groups = buckets = group_count(documents.sparkSession, text_bytes(documents), exchange.GROUP_BYTES)
+    size = text_bytes(documents)
+    groups = group_count(documents.sparkSession, size, exchange.GROUP_BYTES)
+    buckets = group_count(documents.sparkSession, size, exchange.BUCKET_BYTES)
     texts = exchange.in_groups(documents, groups)
     block = passage_words // 2
 

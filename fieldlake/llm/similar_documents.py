@@ -89,7 +89,9 @@ def _profiles(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     ``rarest`` are those among the first few of all its runs, rarest first, of
     which any match must hold one.
     """
-    groups = buckets = group_count(documents.sparkSession, text_bytes(documents), exchange.GROUP_BYTES)
+    size = text_bytes(documents)
+    groups = group_count(documents.sparkSession, size, exchange.GROUP_BYTES)
+    buckets = group_count(documents.sparkSession, size, exchange.BUCKET_BYTES)
     texts = exchange.in_groups(documents, groups)
     chosen = distinct.select(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int").alias("group"), "doc_id")
 
