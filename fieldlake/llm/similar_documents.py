@@ -30,8 +30,9 @@ RUN_WORDS = 5
 SHARED, OF_ALL = 4, 5
 # Sizes considered for listing subsets; beyond, their number explodes.
 LARGEST_SMALL_SET = 16
-# Rounds in which each list is compared with one more central document.
-CENTRAL_ROUNDS = 3
+# Rounds in which each list is compared with one more central document, before
+# what is still apart is compared pair by pair.
+CENTRAL_ROUNDS = 1
 
 
 def _least_overlap(a: int, b: int) -> int:
@@ -181,7 +182,9 @@ def _subset_sizes(size: int, boundary: int) -> list[int]:
 
 
 def _meeting_points(profiles: DataFrame, boundary: int) -> DataFrame:
-    """``token, doc_id, size, alone``: documents that may link share a token."""
+    """``token, doc_id, size, alone, at, rarest``: documents that may link share a
+    token. ``rarest`` are a document's tokens in the lists, and ``at`` says how
+    many come before this one; both are empty for subsets."""
 
     def subsets(batches):
         for batch in batches:
@@ -199,11 +202,24 @@ def _meeting_points(profiles: DataFrame, boundary: int) -> DataFrame:
     small = candidates.where(F.col("size") <= boundary).select("doc_id", "size", "alone", "common")
     # Small sets near the boundary also stand in the lists, for large sets to find.
     listed = candidates.where(F.col("size") * OF_ALL >= (boundary + 1) * SHARED)
-    return small.mapInArrow(subsets, "token bigint, doc_id bigint, size bigint, alone bigint").unionByName(
-        listed.select(F.explode("rarest").alias("token"), "doc_id", "size", "alone")
+    return (
+        small.mapInArrow(subsets, "token bigint, doc_id bigint, size bigint, alone bigint")
+        .withColumns({"at": F.lit(0), "rarest": F.array().cast("array<bigint>")})
+        .unionByName(listed.select(F.posexplode("rarest").alias("at", "token"), "doc_id", "size", "alone", "rarest"))
     )
 
 
+def _first_meeting(a: str, b: str) -> Column:
+    """Whether rows ``a`` and ``b`` meet here first, and still can link.
+
+    What stands before the first common token of either is not in the other.
+    """
+    first = F.get(F.array_intersect(f"{a}.rarest", f"{b}.rarest"), F.lit(0))
+    left = F.least(*(F.col(f"{x}.size") - F.col(f"{x}.alone") - F.col(f"{x}.at") for x in (a, b)))
+    enough = left * (SHARED + OF_ALL) >= (F.col(f"{a}.size") + F.col(f"{b}.size")) * SHARED
+    return enough & (F.coalesce(first, F.col(f"{a}.token")) == F.col(f"{a}.token"))
+
+
 def _sizes_allow(a: str, b: str) -> Column:
     return (F.col(a) * OF_ALL >= F.col(b) * SHARED) & (F.col(b) * OF_ALL >= F.col(a) * SHARED)
 
@@ -290,7 +306,8 @@ def _groups(profiles: DataFrame, store: _Store) -> DataFrame:
                 y,
                 (F.col("x.token") == F.col("y.token"))
                 & (F.col("x.group_id") < F.col("y.group_id"))
-                & _sizes_allow("x.size", "y.size"),
+                & _sizes_allow("x.size", "y.size")
+                & _first_meeting("x", "y"),
             ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         found = _verified(pairs.distinct(), profiles)
         links = store.keep(found if links is None else links.union(found))
