@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.schema import READING_TYPE, VALUE
-from fieldlake.session import broadcast_if_small
 
 ACTIVE = "active"
 EXTENDED = "extended"
@@ -48,7 +47,7 @@ def preset(rules: DataFrame, name: str = ACTIVE) -> DataFrame:
         .select(*RULE_COLUMNS)
         .dropDuplicates(["reading_type"])
     )
-    return broadcast_if_small(chosen)
+    return chosen
 
 
 def calibrate(

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from fieldlake.functions.missing import is_missing
 from fieldlake.operators.median import median_bracket, medians_from_bracket
 from fieldlake.schema import BATCH, CRITICAL_COLUMNS, READING_TYPE, VALUE
-from fieldlake.session import keep, small_side
 
 DEFAULT_SCOPE = (BATCH,)
 OUTLIER_THRESHOLD = 3.0
@@ -79,7 +78,7 @@ def with_zscore(
 ) -> DataFrame:
     """Add each row's absolute z-score within its (scope, reading type) group."""
     keys = [*scope, group]
-    stats = small_side(group_stats(df, keys, value))
+    stats = group_stats(df, keys, value)
     return df.join(stats, keys, "inner").select(
         *df.columns, score(F.col(value), F.col("_mean"), F.col("_std")).alias(out)
     )
@@ -103,15 +102,13 @@ def flag_and_replace(
     """
     keys = [*scope, group]
     columns = df.columns
-    profile = small_side(
-        df.groupBy(*keys).agg(
-            F.avg(value).alias("_mean"),
-            F.stddev_pop(value).alias("_std"),
-            *median_bracket(value),
-        )
+    profile = df.groupBy(*keys).agg(
+        F.avg(value).alias("_mean"),
+        F.stddev_pop(value).alias("_std"),
+        *median_bracket(value),
     )
     with_profile = df.join(profile, keys, "inner")
-    medians = small_side(medians_from_bracket(with_profile, keys, value, "_median"))
+    medians = medians_from_bracket(with_profile, keys, value, "_median")
     scored = with_profile.withColumn(
         "zscore", score(F.col(value), F.col("_mean"), F.col("_std"))
     ).withColumn("is_outlier", F.col("zscore") > F.lit(threshold))
@@ -141,11 +138,9 @@ def clean(
     """Repeats out, incomplete rows out, outliers flagged and repaired.
 
     With the default scope statistics are per batch and reading type; see
-    :func:`clean_across_batches` for one pooled data set. The deduplicated,
-    complete rows feed four branches (statistics, median sketch, median band,
-    rows), so they are persisted once instead of re-read and re-shuffled.
+    :func:`clean_across_batches` for one pooled data set.
     """
-    complete = keep(drop_incomplete(deduplicate(df)))
+    complete = drop_incomplete(deduplicate(df))
     return flag_and_replace(
         complete,
         scope,
@@ -159,7 +154,7 @@ def clean(
 def clean_across_batches(df: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
     """Clean all batches as one data set: a re-sent reading is kept once
     (smallest batch id), and statistics pool every batch per reading type."""
-    once = keep(drop_incomplete(deduplicate_across(df)))
+    once = drop_incomplete(deduplicate_across(df))
     return flag_and_replace(once, scope=(), threshold=threshold)
 
 

@@ -2,8 +2,7 @@
 
 A batch whose cleaned rows contain a timestamp that cannot be parsed is left
 out whole; the other batches continue. The daily and the seven-row rolling
-averages are computed per series within a batch (see :func:`with_averages`
-for how a very large series is kept off a single task).
+averages are computed per series within a batch.
 """
 
 from __future__ import annotations
@@ -13,13 +12,9 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.timestamps import format_iso_utc, parse_utc, written_date
 from fieldlake.operators.calibration import calibrate
-from fieldlake.operators.rolling import largest_group, rolling_mean_blocked, rolling_mean_window
 from fieldlake.schema import BATCH, ENRICHED_COLUMNS, READING_TYPE, SENSOR, TIMESTAMP, VALUE
-from fieldlake.session import keep, small_side
 
 ROLLING_ROWS = 7
-# Series larger than this are averaged in bounded blocks instead of one window task.
-HOT_SERIES_ROWS = 2_000_000
 
 
 def with_parsed_time(df: DataFrame, text: str = TIMESTAMP) -> DataFrame:
@@ -38,7 +33,7 @@ def unparsable_batches(cleaned: DataFrame, text: str = TIMESTAMP) -> DataFrame:
 
 def drop_unparsable_batches(parsed: DataFrame) -> DataFrame:
     """Keep only batches whose every row has a parsed ``_utc``."""
-    bad = small_side(parsed.where(F.col("_utc").isNull()).select(BATCH).distinct())
+    bad = parsed.where(F.col("_utc").isNull()).select(BATCH).distinct()
     return parsed.join(bad, BATCH, "left_anti")
 
 
@@ -56,41 +51,30 @@ def series_order(time_col: str = "_utc"):
     ]
 
 
-def with_averages(
-    df: DataFrame,
-    time_col: str = "_utc",
-    rows: int = ROLLING_ROWS,
-    hot_series_rows: int = HOT_SERIES_ROWS,
-) -> DataFrame:
+def with_averages(df: DataFrame, time_col: str = "_utc", rows: int = ROLLING_ROWS) -> DataFrame:
     """Add ``7d_rolling_avg`` (this row and up to ``rows - 1`` before it in its
     batch series) and ``daily_avg_value`` (batch, written date, sensor, type).
 
-    While every series fits one task, both are windows sharing one shuffle
-    (the rolling window first, so the finer daily window reuses its
-    partitioning). When a series exceeds ``hot_series_rows``, the rolling
-    mean runs in bounded blocks and the daily mean is an aggregation joined
-    back, so no task holds a whole series.
+    A series lies within one batch, which is one gateway's file of one day, so
+    its size doesn't grow with the fleet. Both windows share one shuffle.
     """
     series = [BATCH, SENSOR, READING_TYPE]
-    order = series_order(time_col)
-    if largest_group(df, series) <= hot_series_rows:
-        daily = Window.partitionBy(*series, "date")
-        return rolling_mean_window(df, series, order, VALUE, "7d_rolling_avg", rows).withColumn(
-            "daily_avg_value", F.avg(VALUE).over(daily)
-        )
-    rolled = rolling_mean_blocked(df, series, order, VALUE, "7d_rolling_avg", rows)
-    daily_means = small_side(
-        df.groupBy(*series, "date").agg(F.avg(VALUE).alias("daily_avg_value"))
+    recent = (
+        Window.partitionBy(*series)
+        .orderBy(*series_order(time_col))
+        .rowsBetween(-(rows - 1), Window.currentRow)
+    )
+    daily = Window.partitionBy(*series, "date")
+    return df.withColumn("7d_rolling_avg", F.avg(VALUE).over(recent)).withColumn(
+        "daily_avg_value", F.avg(VALUE).over(daily)
     )
-    return rolled.join(daily_means, [*series, "date"], "inner")
 
 
 def enrich(cleaned: DataFrame, active_rules: DataFrame) -> DataFrame:
     """The transformed stage: cleaned rows of fully parsable batches with
     ``date``, ``daily_avg_value``, ``7d_rolling_avg``, ``normalized_value``,
     the UTC ``timestamp`` and ``timestamp_iso``."""
-    # Read twice (series sizes, then the windows), so computed once.
-    parsed = keep(drop_unparsable_batches(with_parsed_time(cleaned)))
+    parsed = drop_unparsable_batches(with_parsed_time(cleaned))
     averaged = with_averages(parsed)
     calibrated = calibrate(averaged, active_rules)
     out = calibrated.withColumn(TIMESTAMP, F.col("_utc")).withColumn(

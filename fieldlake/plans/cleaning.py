@@ -21,7 +21,6 @@ from fieldlake.operators.enrich import unparsable_batches
 from fieldlake.operators.median import approx_group_median as approx_median_op
 from fieldlake.operators.median import exact_group_median
 from fieldlake.schema import BATCH, READING_TYPE, SENSOR, TIMESTAMP, VALUE
-from fieldlake.session import broadcast_if_small
 from fieldlake.sources.tables import readings, rules
 
 
@@ -97,7 +96,7 @@ def cross_batch_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_bad_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batches left out of enrichment: cleaned rows with unparsable timestamps."""
-    return unparsable_batches(C.clean(readings(spark, tables_dir)))
+    return unparsable_batches(C.drop_incomplete(C.deduplicate(readings(spark, tables_dir))))
 
 
 def daily_corrected_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +124,7 @@ def outliers_by_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_battery_by_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each sensor's cleaned readings without a battery level."""
-    cleaned = C.clean(readings(spark, tables_dir))
+    cleaned = C.drop_incomplete(C.deduplicate(readings(spark, tables_dir)))
     return (
         cleaned.groupBy(SENSOR)
         .agg(
@@ -157,11 +156,11 @@ def unknown_reading_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_type = raw.groupBy(READING_TYPE).agg(
         F.count("*").alias("rows"), F.countDistinct(SENSOR).alias("sensors")
     )
-    unknown = per_type.join(broadcast_if_small(rule_types), READING_TYPE, "left_anti")
+    unknown = per_type.join(rule_types, READING_TYPE, "left_anti")
     normalized = F.lower(F.regexp_replace(F.col(READING_TYPE), r"^\s+|\s+$", ""))
     near = rule_types.select(F.col(READING_TYPE).alias("near_match"))
     return (
-        unknown.join(broadcast_if_small(near), normalized == F.col("near_match"), "left")
+        unknown.join(near, normalized == F.col("near_match"), "left")
         .select(READING_TYPE, "rows", "sensors", "near_match")
     )
 

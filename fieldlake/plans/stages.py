@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldlake.operators import quality as Q
-from fieldlake.operators.cleaning import clean, drop_incomplete
+from fieldlake.operators.cleaning import clean, deduplicate, drop_incomplete
 from fieldlake.operators.enrich import enrich, unparsable_batches
 from fieldlake.schema import (
     BATCH,
@@ -38,7 +38,7 @@ from fieldlake.schema import (
 from fieldlake.sinks import parquet as sinks
 from fieldlake.sources import landing as L
 from fieldlake.sources.marks import MarkStore
-from fieldlake.session import cache_scope, keep
+from fieldlake.session import cache_scope, new_run_dir
 
 CLEANED_SCHEMA = T.StructType(
     [*RAW_SCHEMA.fields, T.StructField("is_outlier", T.BooleanType())]
@@ -123,14 +123,13 @@ def ingest(
     earlier output), and only then does the mark advance.
     """
     mark = marks.current()
-    manifest = L.read_manifest(spark, landing_dir)
-    passing_files = L.readable_nonempty(L.gate(L.after_mark(manifest, mark)).where("accepted"))
+    manifest = L.read_manifest(spark, landing_dir, mark)
+    passing_files = L.readable_nonempty(L.gate(manifest).where("accepted"))
     raw = L.scan(spark, passing_files)
     plan = plan_ingest(manifest, raw, mark)
-    sinks.write_batches(plan.rows, store_dir)
+    sinks.write_batches(plan.rows, store_dir, processed=plan.considered)
     stored = sinks.read_batches(spark, store_dir, RAW_SCHEMA)
     summary = ingest_summary(stored.join(plan.considered.select(BATCH), BATCH, "left_semi"))
-    summary = keep(summary)
     new_mark = summary.agg(F.max(BATCH)).first()[0]
     if new_mark is not None:
         marks.advance(new_mark)
@@ -176,9 +175,8 @@ def _outcome(files: DataFrame, cleaned: DataFrame) -> DataFrame:
     )
 
 
-def transform_outcomes(manifest: DataFrame, raw_rows: DataFrame, active_rules: DataFrame):
-    """Per Parquet file: outcome and row counts, plus the cleaned and
-    transformed rows of the batches that get that far (all lazy).
+def transform_outcomes(manifest: DataFrame, raw_rows: DataFrame) -> DataFrame:
+    """Per Parquet file: what a transform would make of it, and row counts.
 
     Statuses, first match wins: ``unreadable`` (no footer), ``empty`` (no
     rows), ``missing_column`` (lacks a critical column by exact name),
@@ -189,8 +187,8 @@ def transform_outcomes(manifest: DataFrame, raw_rows: DataFrame, active_rules: D
     eligible = files.where(
         F.col("column_names").isNotNull() & ~L.known_empty() & ~_lacks_critical()
     ).select(BATCH)
-    cleaned = clean(raw_rows.join(eligible, BATCH, "left_semi"))
-    return _outcome(files, cleaned), cleaned, enrich(cleaned, active_rules)
+    # Outliers are replaced, never dropped, so counts need no statistics.
+    return _outcome(files, drop_incomplete(deduplicate(raw_rows.join(eligible, BATCH, "left_semi"))))
 
 
 def transform(
@@ -212,10 +210,12 @@ def transform(
         F.col("column_names").isNotNull() & ~L.known_empty() & ~_lacks_critical()
     ).select(BATCH)
     with cache_scope():
-        sinks.write_batches(clean(raw_rows.join(eligible, BATCH, "left_semi")), cleaned_dir)
+        sinks.write_batches(
+            clean(raw_rows.join(eligible, BATCH, "left_semi")), cleaned_dir, processed=files
+        )
     cleaned = sinks.read_batches(spark, cleaned_dir, CLEANED_SCHEMA, eligible)
     with cache_scope():
-        sinks.write_batches(enrich(cleaned, active_rules), transformed_dir)
+        sinks.write_batches(enrich(cleaned, active_rules), transformed_dir, processed=files)
     return _outcome(files, cleaned)
 
 
@@ -245,11 +245,20 @@ def schema_types(enriched: DataFrame) -> DataFrame:
     )
 
 
-def validate(enriched: DataFrame, active_rules: DataFrame, report_path: str | None = None) -> DataFrame:
+def validate(
+    enriched: DataFrame,
+    active_rules: DataFrame,
+    report_path: str | None = None,
+    stored_path: str | None = None,
+) -> DataFrame:
     """Check types (raising on any mismatch), then return the long-form
     quality report; with ``report_path`` also write the one-row CSV report.
-    Both outputs are built from the same small section results."""
-    Q.check_types(enriched)
+
+    ``stored_path`` is where the stage's files lie; their own footers are then
+    checked, not the schema that ``enriched`` was read with."""
+    spark = enriched.sparkSession
+    stored = stored_path and not enriched.isEmpty()
+    Q.check_types(spark.read.option("mergeSchema", True).parquet(stored_path) if stored else enriched)
     parts = Q.sections(enriched, active_rules)
     report = Q.quality_report(enriched, active_rules, parts)
     if report_path:
@@ -320,7 +329,7 @@ def merge_published(
         .join(incoming, BATCH, "left_anti")
     )
     merged = kept.unionByName(new_rows.select(*existing.columns))
-    staging = published_path.rstrip("/") + "-merge-staging"
+    staging = new_run_dir(spark, "merge")
     sinks.write_published(merged, staging, keys)
     staged = sinks.read_published(spark, staging, keys)
     sinks.write_published(staged, published_path, keys)
@@ -343,7 +352,7 @@ def replace_published_batches(
         touched, [existing[k].eqNullSafe(touched[k]) for k in keys], "left_semi"
     ).join(batches.select(BATCH).distinct(), BATCH, "left_anti")
     merged = kept.unionByName(batch_rows.select(*existing.columns))
-    staging = published_path.rstrip("/") + "-replace-staging"
+    staging = new_run_dir(spark, "replace")
     sinks.write_published(merged, staging, keys)
     sinks.write_published(sinks.read_published(spark, staging, keys), published_path, keys)
 
@@ -419,20 +428,26 @@ def run_all(
 
     A type mismatch in the transformed stage stops the run before loading
     (:class:`fieldlake.operators.quality.SchemaMismatch`); quality findings
-    never do. Returns the published rows of this run's batches.
+    never do. The batches join those that earlier runs published. Returns the
+    published rows of this run's batches.
     """
     from fieldlake.operators.calibration import ACTIVE, preset
 
     marks = marks or MarkStore(spark, paths.marks)
     run = ingest(spark, landing_dir, paths.ingested, marks)
     accepted = run.summary.select(BATCH)
+    if accepted.isEmpty():
+        return spark.createDataFrame([], ENRICHED_SCHEMA)
     manifest = L.read_manifest(spark, landing_dir)
     accepted_files = manifest.join(accepted, BATCH, "left_semi")
     active = preset(rules_table, ACTIVE)
     transform(spark, accepted_files, run.stored, active, paths.cleaned, paths.transformed)
     stage = sinks.read_batches(spark, paths.transformed, ENRICHED_SCHEMA, accepted)
-    report = validate(stage, active, paths.report)
-    report.count()
-    load(spark, stage, paths.consolidated, paths.published)
+    with cache_scope():
+        validate(stage, active, paths.report, paths.transformed).count()
+    if not stage.isEmpty():
+        merge_published(spark, stage, paths.published)
+        everything = sinks.read_batches(spark, paths.transformed, ENRICHED_SCHEMA)
+        sinks.write_consolidated(everything, paths.consolidated)
     published = sinks.read_published(spark, paths.published)
     return published.join(accepted, BATCH, "left_semi")

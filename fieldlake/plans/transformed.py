@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlake.functions.missing import is_missing
+from fieldlake.functions.timestamps import format_iso_utc
 from fieldlake.operators import quality as Q
 from fieldlake.operators.calibration import (
     ACTIVE,
@@ -20,8 +21,8 @@ from fieldlake.operators.calibration import (
     violates,
     with_range,
 )
-from fieldlake.operators.cleaning import clean
-from fieldlake.operators.enrich import enrich
+from fieldlake.operators.cleaning import clean, deduplicate, drop_incomplete
+from fieldlake.operators.enrich import drop_unparsable_batches, enrich, with_parsed_time
 from fieldlake.schema import BATCH, READING_TYPE, SENSOR, SERIES, TIMESTAMP, VALUE
 from fieldlake.sources.tables import readings, rules
 
@@ -31,6 +32,17 @@ def transformed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich(clean(readings(spark, tables_dir)), preset(rules(spark, tables_dir), ACTIVE))
 
 
+def reading_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series and times of the transformed rows, without their values.
+
+    Questions about when readings came need no statistics, medians or averages.
+    """
+    complete = drop_incomplete(deduplicate(readings(spark, tables_dir)))
+    return drop_unparsable_batches(with_parsed_time(complete)).select(
+        BATCH, *SERIES, format_iso_utc("_utc").alias("timestamp_iso")
+    )
+
+
 def enrich_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transformed stage."""
     return transformed(spark, tables_dir)
@@ -122,39 +134,39 @@ def range_violations_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.series_bounds(transformed(spark, tables_dir))
+    return Q.series_bounds(reading_times(spark, tables_dir))
 
 
 def hour_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.hour_grid(transformed(spark, tables_dir))
+    return Q.hour_grid(reading_times(spark, tables_dir))
 
 
 def missing_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.missing_hours(transformed(spark, tables_dir))
+    return Q.missing_hours(reading_times(spark, tables_dir))
 
 
 def hourly_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.hourly_gaps(transformed(spark, tables_dir))
+    return Q.hourly_gaps(reading_times(spark, tables_dir))
 
 
 def hourly_gaps_first(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.hourly_gaps_first(transformed(spark, tables_dir))
+    return Q.hourly_gaps_first(reading_times(spark, tables_dir))
 
 
 def gap_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.gap_episodes(transformed(spark, tables_dir))
+    return Q.gap_episodes(reading_times(spark, tables_dir))
 
 
 def coverage_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.coverage_ratio(transformed(spark, tables_dir))
+    return Q.coverage_ratio(reading_times(spark, tables_dir))
 
 
 def daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.daily_coverage(transformed(spark, tables_dir))
+    return Q.daily_coverage(reading_times(spark, tables_dir))
 
 
 def time_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.time_coverage(transformed(spark, tables_dir))
+    return Q.time_coverage(reading_times(spark, tables_dir))
 
 
 def missing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -78,14 +77,17 @@ _scopes = threading.local()
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Persist ``df`` (memory, spilling to disk) for reuse by several branches.
+    """Persist ``df`` for several uses within the open :func:`cache_scope`.
 
-    Inside :func:`cache_scope` the table is released when the scope ends.
+    Without an open scope ``df`` stays as it is: nobody could tell when a lazy
+    result is no longer needed, and later queries over the same path would get
+    the old rows.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     stack = getattr(_scopes, "stack", None)
-    if stack:
-        stack[-1].append(kept)
+    if not stack:
+        return df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stack[-1].append(kept)
     return kept
 
 
@@ -105,32 +107,3 @@ def cache_scope():
     finally:
         for df in stack.pop():
             df.unpersist()
-
-
-# Largest per-group table broadcast to every task (about 100 bytes a row).
-GROUP_TABLE_BROADCAST_ROWS = 500_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
-
-    Used for tables that do not grow with the data (rules, marks). Anything
-    larger is joined normally and left to adaptive execution.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def small_side(df: DataFrame, max_rows: int = GROUP_TABLE_BROADCAST_ROWS) -> DataFrame:
-    """A per-group result to join back to rows: computed once (persisted),
-    counted, and broadcast when it has at most ``max_rows`` rows.
-
-    Broadcasting keeps the large side where it is (no shuffle, no skew). A
-    larger table is returned unmarked, so the join shuffles and adaptive
-    execution splits any skewed partition.
-    """
-    kept = keep(df)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    return kept

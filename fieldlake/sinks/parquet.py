@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldlake.schema import BATCH, ENRICHED_COLUMNS, ENRICHED_SCHEMA
+from fieldlake.schema import BATCH, ENRICHED_COLUMNS, ENRICHED_SCHEMA, SENSOR
 
 PUBLISH_KEYS = ("date", "sensor_id")
 
@@ -34,15 +34,27 @@ def _dynamic(writer):
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-def write_batches(df: DataFrame, path: str, sort_by: Sequence[str] | None = None) -> None:
+def write_batches(
+    df: DataFrame,
+    path: str,
+    sort_by: Sequence[str] | None = None,
+    processed: DataFrame | None = None,
+) -> None:
     """Store rows partitioned by batch, replacing only the batches present.
 
+    ``processed`` names all batches that the run handled. One of them that has
+    no rows now gets a row of nulls, which replaces what it had before and which
+    :func:`read_batches` leaves out.
+
     Rows are rebalanced on the batch first: each batch lands in few files,
     and adaptive execution splits a very large batch over several tasks.
     With ``sort_by``, rows are instead range-partitioned on (batch, sort
     keys) and sorted within each task, so every batch folder's files, read
     in name order, hold the batch in that order.
     """
+    if processed is not None:
+        without_rows = processed.select(BATCH).distinct().join(df.select(BATCH).distinct(), BATCH, "left_anti")
+        df = df.unionByName(without_rows, allowMissingColumns=True)
     if sort_by:
         keys = [BATCH, *sort_by]
         df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
@@ -54,8 +66,13 @@ def write_batches(df: DataFrame, path: str, sort_by: Sequence[str] | None = None
 def read_batches(
     spark: SparkSession, path: str, schema: T.StructType, batches: DataFrame | None = None
 ) -> DataFrame:
-    """Read a batch-partitioned stage back with its full schema."""
+    """Read a batch-partitioned stage back with its full schema; a stage never
+    written has no rows."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    if SENSOR in schema.fieldNames():
+        df = df.where(F.col(SENSOR).isNotNull())
     if batches is not None:
         df = df.join(batches.select(BATCH).distinct(), BATCH, "left_semi")
     return df.select(*[f.name for f in schema.fields])
@@ -102,8 +119,11 @@ def read_published(
     """Read a published dataset back in the transformed column order.
 
     Partition values come from the folder names and are typed by
-    ``schema``, so numeric-looking sensor ids stay text.
+    ``schema``, so numeric-looking sensor ids stay text. A dataset never
+    written has no rows.
     """
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
     df = (
         spark.read.schema(published_schema(keys, schema))
         .option("basePath", path)

@@ -80,8 +80,6 @@ def list_files(spark: SparkSession, landing_dir: str) -> DataFrame:
         if not status.isFile():
             continue
         name = status.getPath().getName()
-        if name.startswith(".") or name.startswith("_"):
-            continue
         rows.append(
             (
                 name,
@@ -101,6 +99,8 @@ def footer_reader():
     """
 
     def read_footers(batches):
+        import re
+
         import pandas as pd
         import pyarrow as pa
         import pyarrow.fs as pafs
@@ -118,15 +118,19 @@ def footer_reader():
             for path, size in zip(pdf["path"], pdf["size_bytes"]):
                 col_names = col_types = n = None
                 if size and size > 0:
+                    if path.startswith("file:"):
+                        fs, p = pafs.LocalFileSystem(), path[len("file:") :]
+                        while p.startswith("//"):
+                            p = p[1:]
+                    else:
+                        fs, p = pafs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
+                    # A store that can't be read raises here; only a footer that
+                    # makes no sense counts as unreadable.
+                    with fs.open_input_file(p) as f:
+                        tail = f.read_at(min(size, 8), max(0, size - 8))
+                        whole = f.read_at(footer := min(size, 8 + int.from_bytes(tail[:4], "little")), size - footer)
                     try:
-                        if path.startswith("file:"):
-                            fs, p = pafs.LocalFileSystem(), path[len("file:") :]
-                            while p.startswith("//"):
-                                p = p[1:]
-                        else:
-                            fs, p = pafs.FileSystem.from_uri(path)
-                        with fs.open_input_file(p) as f:
-                            meta = pq.read_metadata(f)
+                        meta = pq.read_metadata(pa.BufferReader(b"PAR1" + whole))
                         schema = meta.schema.to_arrow_schema()
                         col_names = list(schema.names)
                         col_types = [type_name(t) for t in schema.types]
@@ -148,12 +152,15 @@ def footer_reader():
     return read_footers
 
 
-def read_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Listing plus footer facts for every file in the landing folder.
+def read_manifest(spark: SparkSession, landing_dir: str, mark: str | None = None) -> DataFrame:
+    """Listing plus footer facts for every file in the landing folder, or only
+    for the Parquet files after ``mark``; others are then not opened.
 
     Footers are read by executors, a partition of file paths per task.
     """
     listing = list_files(spark, landing_dir)
+    if mark:
+        listing = after_mark(listing.withColumn(BATCH, batch_of(F.col("file_name"))), mark).drop(BATCH)
     footer_schema = T.StructType(
         [f for f in MANIFEST_SCHEMA.fields if f.name != "batch_id"]
     )
@@ -203,7 +210,7 @@ def _normalise(df: DataFrame, names: Sequence[str], types: Sequence[str]) -> Dat
             c = F.date_format(F.col(f"`{field.name}`"), "yyyy-MM-dd HH:mm:ss")
             c = c.cast(field.dataType) if field.dataType != T.StringType() else c
         else:
-            c = F.col(f"`{field.name}`").cast(field.dataType)
+            c = F.col(f"`{field.name}`").try_cast(field.dataType)
         cols.append(c.alias(field.name))
     return df.select(*cols, F.col("_metadata.file_name").alias("_file_name"))
 
@@ -218,7 +225,8 @@ def scan(
 
     ``files`` must hold readable Parquet files (``column_names`` not null).
     Only the file paths and the distinct schemas reach the driver; rows are
-    read by executors.
+    read by executors. A file of which fewer rows can be read than its footer
+    states gives none, unless ``keep_file_name`` leaves that check to the caller.
     """
     configure(spark)
     groups = (
@@ -239,6 +247,8 @@ def scan(
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
+    if parts and not keep_file_name:
+        out = verified(out, file_outcomes(files, out))
     cols = list(RAW_COLUMNS) + (["_file_name"] if keep_file_name else [])
     return out.select(*cols)
 
@@ -249,20 +259,19 @@ def file_outcomes(manifest: DataFrame, rows_with_file: DataFrame) -> DataFrame:
     ``rows_read`` counts rows actually scanned; a file whose count differs
     from its footer is reported unreadable with ``rows_read`` 0.
     """
-    # Count decoded rows: a bare count is answered from page headers without
-    # decoding values, which would miss damaged pages. A hash of every data
-    # column cannot be pruned, so each counted row was actually read.
+    # A bare count is answered from page headers and misses damaged pages. The
+    # largest hash over all columns is part of the outcome, so that every counted
+    # row was decoded.
     data = [c for c in rows_with_file.columns if c not in ("_file_name", BATCH)]
-    decoded = F.sum(F.xxhash64(*data) * 0 + 1)
     counts = rows_with_file.groupBy(F.col("_file_name").alias("file_name")).agg(
-        F.coalesce(decoded, F.lit(0)).alias("_scanned")
+        F.count(F.lit(1)).alias("_scanned"), F.max(F.xxhash64(*data)).alias("_decoded")
     )
     files = parquet_files(manifest).join(counts, "file_name", "left")
     scanned = F.coalesce(F.col("_scanned"), F.lit(0))
     status = (
         F.when(F.col("column_names").isNull(), "unreadable")
         .when(F.col("footer_rows") == 0, "empty")
-        .when(scanned == F.col("footer_rows"), "read")
+        .when((scanned == F.col("footer_rows")) & F.col("_decoded").isNotNull(), "read")
         .otherwise("unreadable")
     )
     return files.select(

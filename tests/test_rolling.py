@@ -1,22 +1,18 @@
-"""Blocked rolling means equal the plain window, for any block size."""
+"""Rolling and daily averages of each series."""
 
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from fieldlake.operators.enrich import series_order, with_averages, with_parsed_time
-from fieldlake.operators.rolling import rolling_mean_blocked, rolling_mean_window
+from fieldlake.operators.enrich import with_averages, with_parsed_time
 
 from .rows import hourly, raw
 
 
-def ordered(rows):
-    return sorted(rows, key=lambda r: tuple((v is None, v if v is not None else 0) for v in r))
-
-
 def readings(spark, seed=3):
     rng = random.Random(seed)
     rows = []
@@ -34,35 +30,20 @@ def readings(spark, seed=3):
     return with_parsed_time(raw(spark, *rows))
 
 
-@pytest.mark.parametrize("block_rows", [6, 7, 64])
-def test_blocked_equals_window(spark, block_rows):
-    df = readings(spark).repartition(3)
-    series = ["batch_id", "sensor_id", "reading_type"]
-    order = series_order()
-    cols = ["batch_id", "sensor_id", "msg_seq", "fw_version", "r"]
-    plain = rolling_mean_window(df, series, order, "value", "r").select(*cols)
-    blocked = rolling_mean_blocked(df, series, order, "value", "r", block_rows=block_rows)
-    got = ordered(tuple(r) for r in blocked.select(*cols).collect())
-    want = ordered(tuple(r) for r in plain.collect())
-    assert len(got) == len(want)
-    for g, w in zip(got, want):
-        assert g[:4] == w[:4] and g[4] == pytest.approx(w[4], rel=1e-12)
-
-
-def test_block_must_hold_the_context(spark):
-    df = readings(spark)
-    with pytest.raises(ValueError):
-        rolling_mean_blocked(df, ["batch_id"], series_order(), "value", "r", block_rows=5)
-
-
-def test_hot_series_path_matches_window_path(spark):
-    df = readings(spark).withColumn("date", F.to_date("_utc"))
-    cols = ["batch_id", "sensor_id", "msg_seq", "fw_version", "7d_rolling_avg", "daily_avg_value"]
-    normal = with_averages(df).select(*cols)
-    hot = with_averages(df, hot_series_rows=10).select(*cols)
-    a = ordered(tuple(r) for r in normal.collect())
-    b = ordered(tuple(r) for r in hot.collect())
-    assert len(a) == len(b)
-    for x, y in zip(a, b):
-        assert x[:4] == y[:4]
-        assert x[4:] == pytest.approx(y[4:], rel=1e-12)
+def test_averages_equal_hand_computed_ones(spark):
+    df = readings(spark).withColumn("date", F.to_date("_utc")).repartition(3)
+    got = with_averages(df).collect()
+    series = defaultdict(list)
+    for r in got:
+        series[r["batch_id"], r["sensor_id"]].append(r)
+    for rows in series.values():
+        # Nulls last in the order of time, value, battery, counter and firmware.
+        rows.sort(key=lambda r: [
+            (r[c] is None, r[c] if r[c] is not None else 0)
+            for c in ("_utc", "value", "battery_level", "msg_seq", "rssi", "fw_version")
+        ])
+        for i, r in enumerate(rows):
+            last = [x["value"] for x in rows[max(0, i - 6) : i + 1]]
+            day = [x["value"] for x in rows if x["date"] == r["date"]]
+            assert r["7d_rolling_avg"] == pytest.approx(sum(last) / len(last))
+            assert r["daily_avg_value"] == pytest.approx(sum(day) / len(day))
