@@ -39,6 +39,11 @@ def short(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (bucket_of(keys, buckets) << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF))
 
 
+def _pieces(cuts: list[int], end: int) -> list[tuple[int, int]]:
+    """Starts and ends of the stretches that begin at ``cuts``."""
+    return list(zip(cuts, [*cuts[1:], end], strict=True)) if cuts else []
+
+
 def send(group: int, keys: np.ndarray, numbers: np.ndarray, buckets: int, full: bool) -> pa.Table:
     """A row for each bucket with the group's sorted distinct ``keys`` in it.
 
@@ -47,7 +52,7 @@ def send(group: int, keys: np.ndarray, numbers: np.ndarray, buckets: int, full:
     at = bucket_of(keys, buckets).astype(np.int64)
     cuts = np.flatnonzero(np.diff(at, prepend=-1)).tolist()
     packed = keys if full else (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-    pieces = list(zip(cuts, [*cuts[1:], len(keys)], strict=True))
+    pieces = _pieces(cuts, len(keys))
     return pa.table({
         "bucket": pa.array(at[cuts], pa.int32()),
         "group": pa.array([group] * len(cuts), pa.int32()),
@@ -88,7 +93,7 @@ def answer(sent: DataFrame, decide, key_type, number_type) -> DataFrame:
         order = np.argsort(owners, kind="stable")
         keys, owners, told = keys[order], owners[order], told[order]
         cuts = np.flatnonzero(np.diff(owners, prepend=-1)).tolist()
-        pieces = list(zip(cuts, [*cuts[1:], len(keys)], strict=True))
+        pieces = _pieces(cuts, len(keys))
         return pa.table({
             "group": pa.array(owners[cuts], pa.int32()),
             "keys": pa.array([keys[a:b].tobytes() for a, b in pieces], pa.binary()),
