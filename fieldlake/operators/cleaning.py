@@ -10,13 +10,16 @@ would put the whole group in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlake.functions.missing import is_missing
+from fieldlake.functions.timestamps import parse_utc
 from fieldlake.operators.median import median_bracket, medians_from_bracket
-from fieldlake.schema import BATCH, CRITICAL_COLUMNS, READING_TYPE, VALUE
+from fieldlake.schema import BATCH, CRITICAL_COLUMNS, READING_TYPE, TIMESTAMP, VALUE
 
 DEFAULT_SCOPE = (BATCH,)
 OUTLIER_THRESHOLD = 3.0
@@ -181,3 +184,34 @@ def cross_batch_repeats(df: DataFrame, batch_col: str = BATCH) -> DataFrame:
         F.max(batch_col).alias("last_batch"),
     )
     return grouped.where(F.col("batches") >= 2)
+
+
+def set_aside(raw: DataFrame) -> DataFrame:
+    """Raw rows that cleaning and enrichment leave out, with the first ``reason``
+    that applies: ``repeat``, ``incomplete``, ``bad_timestamp`` or ``bad_batch``.
+
+    Of equal rows one is judged and the others are repeats. They are counted per
+    input partition first, so that no task holds all copies of one row.
+    """
+    counted = raw.groupBy(*raw.columns, F.spark_partition_id().alias("_part")).agg(
+        F.count("*").alias("_copies")
+    )
+    first = Window.partitionBy(*raw.columns).orderBy("_part")
+    counted = counted.withColumn("_first", F.row_number().over(first) == 1)
+    repeats = counted.withColumn("_more", F.col("_copies") - F.col("_first").cast("int")).where("_more > 0")
+    repeats = repeats.select(
+        *raw.columns, F.explode(F.array_repeat(F.lit("repeat"), F.col("_more").cast("int"))).alias("reason")
+    )
+    incomplete = reduce(or_, [is_missing(c, floating=c == VALUE) for c in CRITICAL_COLUMNS])
+    unparsed = parse_utc(TIMESTAMP).isNull()
+    bad = drop_incomplete(raw).where(unparsed).select(BATCH, F.lit(True).alias("_bad")).distinct()
+    judged = (
+        counted.where("_first")
+        .join(bad, BATCH, "left")
+        .withColumn(
+            "reason",
+            F.when(incomplete, "incomplete").when(unparsed, "bad_timestamp").when(F.col("_bad"), "bad_batch"),
+        )
+        .where(F.col("reason").isNotNull())
+    )
+    return repeats.unionByName(judged.select(*raw.columns, "reason"))

@@ -39,8 +39,8 @@ def drop_unparsable_batches(parsed: DataFrame) -> DataFrame:
 
 def series_order(time_col: str = "_utc"):
     """Deterministic order of a series: time, then value and the other
-    measures; the firmware version breaks the last ties, so distinct rows
-    always have a total order and the rolling mean never depends on input order."""
+    measures; the firmware version, outlier flag and date break the last ties, so
+    that the rolling mean never depends on input order."""
     return [
         F.col(time_col).asc_nulls_last(),
         F.col(VALUE).asc_nulls_last(),
@@ -48,6 +48,8 @@ def series_order(time_col: str = "_utc"):
         F.col("msg_seq").asc_nulls_last(),
         F.col("rssi").asc_nulls_last(),
         F.col("fw_version").asc_nulls_last(),
+        F.col("is_outlier").asc_nulls_last(),
+        F.col("date").asc_nulls_last(),
     ]
 
 

@@ -335,6 +335,44 @@ def merge_published(
     sinks.write_published(staged, published_path, keys)
 
 
+def compact_published(spark: SparkSession, path: str) -> DataFrame:
+    """Rewrite partitions of several files as one file each; leave the others.
+
+    Returns ``date, sensor_id, files_before, files_after, rows``. The rewritten
+    rows are staged and compared with the stored ones before they replace them.
+    """
+    keys = list(sinks.PUBLISH_KEYS)
+    root = new_run_dir(spark, "compact")
+    sinks.partition_files(spark, path).write.parquet(f"{root}/before")
+    before = spark.read.parquet(f"{root}/before")
+    several = before.where("files > 1").select(*keys)
+    stored = sinks.read_published(spark, path)
+    same = [stored[k].eqNullSafe(several[k]) for k in keys]
+    scattered = stored.join(several, same, "left_semi")
+    if not several.isEmpty():
+        _write_whole_partitions(scattered, f"{root}/staged", keys)
+        staged = sinks.read_published(spark, f"{root}/staged")
+        if _fingerprint(staged) != _fingerprint(scattered):
+            raise RuntimeError(f"compaction of {path} would change its rows")
+        _write_whole_partitions(staged, path, keys)
+    after = sinks.partition_files(spark, path).withColumnRenamed("files", "files_after")
+    earlier = before.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("files").alias("files_before"))
+    return after.join(earlier, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]).select(
+        *keys, "files_before", "files_after", "rows"
+    )
+
+
+def _write_whole_partitions(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """One file for each partition, so one task writes each of them."""
+    writer = rows.repartition(*keys).write.partitionBy(*keys).mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def _fingerprint(rows: DataFrame):
+    """Number of rows and a sum of their hashes, whatever their order."""
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))).first()
+
+
 def replace_published_batches(
     spark: SparkSession, batch_rows: DataFrame, batches: DataFrame, published_path: str,
     keys=sinks.PUBLISH_KEYS,

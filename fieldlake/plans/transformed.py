@@ -186,6 +186,40 @@ def partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series' most recent reading and the last battery level it reported.
+
+    Equal times are settled by batch, then by the order of the rolling average,
+    in which a missing measure comes last. Both are plain maxima, so a busy
+    series is reduced within each task first.
+    """
+    measures = ["battery_level", "msg_seq", "rssi", "fw_version"]
+    ranked = [x for m in measures for x in (F.isnull(m).alias(f"no_{m}"), F.col(m))]
+    row = F.struct(TIMESTAMP, BATCH, VALUE, *ranked, "is_outlier", "date", "normalized_value")
+    last = transformed(spark, tables_dir).groupBy(*SERIES).agg(
+        F.max(row).alias("last"),
+        F.max(F.when(~is_missing("battery_level"), row)).alias("charged"),
+    )
+    return last.select(
+        *SERIES,
+        *[F.col(f"last.{c}") for c in (TIMESTAMP, BATCH, VALUE, "normalized_value", "is_outlier")],
+        F.col("charged.battery_level"),
+        F.col(f"charged.{TIMESTAMP}").alias("battery_at"),
+    )
+
+
+def rolling_average_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading's seven-row average, and how many rows of its batch series
+    share its time and measures, so that only the tie-breakers order them."""
+    tied = Window.partitionBy(
+        BATCH, *SERIES, TIMESTAMP, VALUE, "battery_level", "msg_seq", "rssi"
+    )
+    return transformed(spark, tables_dir).select(
+        BATCH, SENSOR, TIMESTAMP, READING_TYPE, VALUE, "battery_level", "fw_version", "msg_seq",
+        "rssi", "7d_rolling_avg", F.count("*").over(tied).alias("tied_rows"),
+    )
+
+
 def stream_quality_totals(
     enriched: DataFrame, active_rules: DataFrame, by=(READING_TYPE,)
 ) -> DataFrame:

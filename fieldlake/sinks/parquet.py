@@ -132,6 +132,19 @@ def read_published(
     return df.select(*[f.name for f in schema.fields if f.name in df.columns])
 
 
+def partition_files(spark: SparkSession, path: str) -> DataFrame:
+    """``date, sensor_id, files, bytes, rows`` of each partition as it is stored."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], "date date, sensor_id string, files long, bytes long, rows long")
+    stored = spark.read.schema(published_schema()).option("basePath", path).parquet(path)
+    files = stored.groupBy(*PUBLISH_KEYS, "_metadata.file_path", "_metadata.file_size").agg(
+        F.count("*").alias("rows")
+    )
+    return files.groupBy(*PUBLISH_KEYS).agg(
+        F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("rows").alias("rows")
+    )
+
+
 def read_consolidated(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENRICHED_SCHEMA).parquet(path).select(*ENRICHED_COLUMNS)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldlake.operators.calibration import ACTIVE, builtin_rules, preset
 from fieldlake.operators.cleaning import clean
 from fieldlake.operators.enrich import enrich
-from fieldlake.plans import stages
+from fieldlake.plans import intake, publishing, stages
 from fieldlake.plans.publishing import read_with_position, write_sorted_batches
 from fieldlake.schema import ENRICHED_COLUMNS
 from fieldlake.sinks import parquet as sinks
@@ -107,3 +107,26 @@ def test_sorted_batch_files_positions(spark, scratch):
         assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
         keys = [(r["sensor_id"], r["timestamp"], r["value"]) for r in rows]
         assert keys == sorted(keys)
+
+
+def test_load_totals_count_both_outputs(spark, tiny_dir):
+    (totals,) = publishing.load_totals(spark, tiny_dir).collect()
+    outcome = intake.transform_batches(spark, tiny_dir).where("status = 'transformed'").collect()
+    assert totals["files"] == len(outcome)
+    assert totals["total_records"] == sum(r["transformed_rows"] for r in outcome)
+    assert totals["total_records"] == totals["consolidated_rows"] == totals["partitioned_rows"]
+
+
+def test_compaction_leaves_one_file_and_every_row(spark, scratch):
+    path = f"{scratch}/published"
+    readings = raw(spark, {}, {}, {"sensor_id": "0042"}).withColumns(
+        {"timestamp": F.to_timestamp("timestamp"), "date": F.to_date("timestamp"), "msg_seq": F.lit(1).cast("long")}
+    )
+    for rows in (readings, readings.where("sensor_id = 's1'")):
+        rows.coalesce(1).write.mode("append").partitionBy("date", "sensor_id").parquet(path)
+    before = sorted(map(str, sinks.read_published(spark, path).collect()))
+    done = {r["sensor_id"]: r[2:] for r in stages.compact_published(spark, path).collect()}
+    assert done == {"s1": (2, 1, 4), "0042": (1, 1, 1)}
+    assert sorted(map(str, sinks.read_published(spark, path).collect())) == before
+    again = stages.compact_published(spark, path).collect()
+    assert {r["files_before"] for r in again} == {1}

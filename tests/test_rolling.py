@@ -27,7 +27,7 @@ def readings(spark, seed=3):
                                  "value": rows[-1]["value"], "msg_seq": i,
                                  "battery_level": rows[-1]["battery_level"],
                                  "fw_version": None})
-    return with_parsed_time(raw(spark, *rows))
+    return with_parsed_time(raw(spark, *rows)).withColumn("is_outlier", F.lit(False))
 
 
 def test_averages_equal_hand_computed_ones(spark):
