@@ -50,8 +50,9 @@ class Piece(NamedTuple):
 def byte_encoder(tokenizer_file: str):
     """An encoder with the vocabulary of a byte-level BPE ``tokenizer.json``.
 
-    Special tokens' strings are ordinary text. Merges follow the order of ids,
-    as they do in files of this kind; the ids are those of the file.
+    A special token's string in a text becomes that token if
+    ``allowed_special`` is "all". Merges follow the order of ids, as they do in
+    files of this kind; the ids are those of the file.
     """
     import json
 
@@ -59,7 +60,7 @@ def byte_encoder(tokenizer_file: str):
 
     with open(tokenizer_file, encoding="utf-8") as file:
         content = json.load(file)
-    special = {token["content"] for token in content["added_tokens"]}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
@@ -68,7 +69,7 @@ def byte_encoder(tokenizer_file: str):
         for token, i in content["model"]["vocab"].items()
         if token not in special
     }
-    return tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def difference(sizes: list[int], windows: int) -> list[list[int]]:
@@ -195,7 +196,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = CA
         for batch in batches:
             id_type = batch.schema.field(0).type
             for document, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoder.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
                 packer.add(document, np.append(ids, END_OF_TEXT).astype("<u4"))
             if packer.rows:
                 yield rows()

@@ -129,6 +129,15 @@ def test_token_counts_equal_the_unigram_tokenizer():
     assert counter.count("\U0001f9ff")[0] == 1 + len("\U0001f9ff".encode())
 
 
+def test_encoder_gives_the_ids_of_the_vocabulary_file():
+    from tokenizers import Tokenizer
+
+    path = packing.vocabulary_file()
+    tokenizer, encoder = Tokenizer.from_file(path), packing.byte_encoder(path)
+    for text in ("", "It's  two\r\n\tlines ", "Größe\u00a0漢字 😀", "end<|endoftext|> <|endoftext|>of text", "x" * 3000):
+        assert encoder.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_holds_every_token_once(documents, nothing, texts):
     from tokenizers import Tokenizer
 
