@@ -182,9 +182,9 @@ def _subset_sizes(size: int, boundary: int) -> list[int]:
 
 
 def _meeting_points(profiles: DataFrame, boundary: int) -> DataFrame:
-    """``token, doc_id, size, alone, at, rarest``: documents that may link share a
-    token. ``rarest`` are a document's tokens in the lists, and ``at`` says how
-    many come before this one; both are empty for subsets."""
+    """``token, doc_id, size, alone, at``: documents that may link share a token.
+    ``at`` says how many of a document's rarest runs come before this one; it is
+    0 for subsets."""
 
     def subsets(batches):
         for batch in batches:
@@ -204,20 +204,27 @@ def _meeting_points(profiles: DataFrame, boundary: int) -> DataFrame:
     listed = candidates.where(F.col("size") * OF_ALL >= (boundary + 1) * SHARED)
     return (
         small.mapInArrow(subsets, "token bigint, doc_id bigint, size bigint, alone bigint")
-        .withColumns({"at": F.lit(0), "rarest": F.array().cast("array<bigint>")})
-        .unionByName(listed.select(F.posexplode("rarest").alias("at", "token"), "doc_id", "size", "alone", "rarest"))
+        .withColumn("at", F.lit(0))
+        .unionByName(listed.select(F.posexplode("rarest").alias("at", "token"), "doc_id", "size", "alone"))
     )
 
 
+def _with_all_tokens(open_lists: DataFrame) -> DataFrame:
+    """``open_lists`` with ``tokens``, all those of the document, in order."""
+    in_order = F.array_sort(F.collect_list(F.struct("at", "token")))["token"]
+    return open_lists.join(open_lists.groupBy("doc_id").agg(in_order.alias("tokens")), "doc_id")
+
+
 def _first_meeting(a: str, b: str) -> Column:
     """Whether rows ``a`` and ``b`` meet here first, and still can link.
 
-    What stands before the first common token of either is not in the other.
+    What stands before the first common token of either is not in the other: a
+    list that holds two documents of different groups is open.
     """
-    first = F.get(F.array_intersect(f"{a}.rarest", f"{b}.rarest"), F.lit(0))
+    first = F.get(F.array_intersect(f"{a}.tokens", f"{b}.tokens"), F.lit(0))
     left = F.least(*(F.col(f"{x}.size") - F.col(f"{x}.alone") - F.col(f"{x}.at") for x in (a, b)))
     enough = left * (SHARED + OF_ALL) >= (F.col(f"{a}.size") + F.col(f"{b}.size")) * SHARED
-    return enough & (F.coalesce(first, F.col(f"{a}.token")) == F.col(f"{a}.token"))
+    return enough & (first == F.col(f"{a}.token"))
 
 
 def _sizes_allow(a: str, b: str) -> Column:
@@ -301,7 +308,8 @@ def _groups(profiles: DataFrame, store: _Store) -> DataFrame:
             used = central.select(F.col("a").alias("doc_id")).distinct()
             centres = store.keep(used if step == 0 else centres.union(used))
         else:
-            x, y = open_lists.alias("x"), open_lists.alias("y")
+            compared = _with_all_tokens(open_lists)
+            x, y = compared.alias("x"), compared.alias("y")
             pairs = x.join(
                 y,
                 (F.col("x.token") == F.col("y.token"))
