@@ -18,6 +18,8 @@ from fieldlake.llm.corpus import read_documents
 
 OTHER = "(other)"
 ROUNDS, CLOSE = 200, 1e-9
+# Targets that contradict each other thin no cell out further than this.
+LEAST = 1e-4
 DRAWS = 2**40
 
 # Topics by what a text contains; the first that applies counts.
@@ -32,8 +34,10 @@ PROSE = "prose"
 class Dimension(NamedTuple):
     """A column and the share of the mix wanted for some of its values.
 
-    All other values, nulls included, stand together for the rest. With
-    ``at_most``, a value that has less than its share stays as it is.
+    All other values, nulls included, stand together for the rest. Shares that
+    leave no rest divide what the named values have: the others then keep the
+    share they have in the input. With ``at_most``, a value that has less than
+    its share stays as it is.
     """
 
     value: Column
@@ -65,7 +69,8 @@ def rake(cells: Mapping[tuple, float], targets: list[tuple[Mapping[str, float],
 
     A target is the shares of one dimension's values and whether they are upper
     limits. Values without tokens drop out and the others take their share.
-    Where targets contradict each other, the factors are those of the last round.
+    Where targets contradict each other, the factors are those of the last round,
+    and no cell is lost.
     """
     fitted = {cell: float(weight) for cell, weight in cells.items() if weight > 0}
     total = sum(fitted.values())
@@ -76,7 +81,11 @@ def rake(cells: Mapping[tuple, float], targets: list[tuple[Mapping[str, float],
             have[cell[d]] += weight / total
         goal = {v: min(have[v], share) if at_most else share for v, share in shares.items() if v in have}
         if OTHER in have:
-            goal[OTHER] = max(0.0, 1 - sum(goal.values() if at_most else shares.values()))
+            named = sum(goal.values())
+            rest = 1 - (named if at_most else sum(shares.values()))
+            if rest < CLOSE:
+                rest = named * have[OTHER] / (1 - have[OTHER]) if named else 1.0
+            goal[OTHER] = rest
         scale = sum(goal.values())
         if not scale:
             goal, scale = have, 1.0
@@ -90,7 +99,7 @@ def rake(cells: Mapping[tuple, float], targets: list[tuple[Mapping[str, float],
             for cell in fitted:
                 factor = goal[cell[d]] / have[cell[d]] if have[cell[d]] else 0.0
                 change = max(change, abs(factor - 1))
-                fitted[cell] *= factor
+                fitted[cell] = max(fitted[cell] * factor, LEAST * cells[cell]) if factor else 0.0
         if change < CLOSE:
             break
     return {cell: weight / cells[cell] for cell, weight in fitted.items()}

@@ -179,6 +179,26 @@ def test_mix_meets_its_targets(documents, nothing):
     assert mixing.mix_documents(nothing).count() == 0
 
 
+def test_mix_keeps_languages_without_a_target(spark):
+    langs = ["en"] * 50 + ["de"] * 20 + ["it"] * 20 + [None] * 10
+    rows = [(i, "one two", lang, f"s{i % 5}", 1, 2) for i, lang in enumerate(langs)]
+    found = mixing.mix_documents(spark.createDataFrame(rows, COLUMNS)).collect()
+    chance = dict.fromkeys(langs, 0.0)
+    for r in found:
+        chance[r["lang"]] += r["probability"]
+    total = sum(chance.values())
+    assert min(r["probability"] for r in found) > 0
+    assert chance["it"] / total == pytest.approx(0.2) and chance[None] / total == pytest.approx(0.1)
+    assert chance["en"] / chance["de"] == pytest.approx(0.6 / 0.15)
+
+
+def test_contradicting_targets_lose_no_cell():
+    # All Italian is in "s0", whose limit is below the share that Italian has.
+    cells = {("s0", "(other)"): 30, ("s0", "en"): 1, ("(other)", "en"): 69}
+    factors = mixing.rake(cells, [({"s0": 0.25}, True), ({"en": 1.0}, False)])
+    assert min(factors.values()) >= mixing.LEAST
+
+
 def test_nearest_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = {i: rng.normal(size=8).astype(np.float32) for i in range(120)}
