@@ -192,6 +192,25 @@ def test_mix_keeps_languages_without_a_target(spark):
     assert chance["en"] / chance["de"] == pytest.approx(0.6 / 0.15)
 
 
+@pytest.mark.parametrize(
+    ("sizes", "largest"),
+    [
+        # Once "big" is held back, "next" would be above a quarter too.
+        ({"big": 70, "next": 15, "c": 5, "d": 5, "e": 5}, 0.25),
+        ({"big": 70, "next": 20, "c": 10}, 1 / 3),
+        ({"big": 100}, 1),
+    ],
+)
+def test_mix_holds_every_source_to_the_limit(spark, sizes, largest):
+    sources = [source for source, n in sizes.items() for _ in range(n)]
+    rows = [(i, "one two", "en", source, 1, 2) for i, source in enumerate(sources)]
+    chance = dict.fromkeys(sizes, 0.0)
+    for r in mixing.mix_documents(spark.createDataFrame(rows, COLUMNS)).collect():
+        chance[r["source"]] += r["probability"]
+    assert min(chance.values()) > 0
+    assert max(chance.values()) / sum(chance.values()) == pytest.approx(largest)
+
+
 def test_contradicting_targets_lose_no_cell():
     # All Italian is in "s0", whose limit is below the share that Italian has.
     cells = {("s0", "(other)"): 30, ("s0", "en"): 1, ("(other)", "en"): 69}
