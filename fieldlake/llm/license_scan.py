@@ -24,17 +24,82 @@ NAME_TEMPLATES = (
     ("mit", "mit license"),
 )
 
-# Whole notices, which grant the licence.
+_GNU_TERMS = (
+    "under the terms [[and conditions]] of the gnu {name} [[{{1}}]] [[as published by the free software foundation [[inc]]]] "
+    "[[either]] version {{1}}"
+)
+_GNU_VERSION_FIRST = "under the terms [[and conditions]] of version {{1}} [[{{1}}]] of the gnu {name}"
+_GNU_TEXT = "gnu {name} version {{2}} {{3}} copyright {{4}} free software foundation"
+_GNU_LICENSES = (
+    ("gpl", "general public license"),
+    ("lgpl", "lesser general public license"),
+    ("lgpl", "library general public license"),
+    ("agpl", "affero general public license"),
+)
+_CC_VERSIONS = ("4.0", "3.0", "2.5", "2.0")
+_CC_LICENSES = (
+    ("cc-by", "attribution"),
+    ("cc-by-sa", "attribution share alike"),
+    ("cc-by-sa", "attribution sharealike"),
+    ("cc-by-nd", "attribution noderivatives"),
+    ("cc-by-nd", "attribution noderivs"),
+    ("cc-by-nc", "attribution noncommercial"),
+    ("cc-by-nc", "attribution non commercial"),
+    ("cc-by-nc-sa", "attribution noncommercial sharealike"),
+    ("cc-by-nc-nd", "attribution noncommercial noderivatives"),
+    ("cc-by-nc-nd", "attribution noncommercial noderivs"),
+)
+# Identifiers of one-line headers, alone or as a further choice after "or".
+_IDENTIFIERS = (
+    ("gpl-notice", "gpl"),
+    ("lgpl-notice", "lgpl"),
+    ("agpl-notice", "agpl"),
+    ("apache-2.0-notice", "apache 2.0"),
+    ("mit-notice", "mit"),
+    ("bsd-notice", "bsd"),
+    ("isc-notice", "isc"),
+    ("mpl-notice", "mpl"),
+)
+
+# Whole notices, which grant the licence: headers of files, and the licences' own words.
 NOTICE_TEMPLATES = (
     ("gpl-notice", "licensed under the gnu general public license [[as published by the free software foundation]] "
                    "version {1} [[or [[at your option]] any later version]]"),
+    *((f"{label}-notice", _GNU_TERMS.format(name=name)) for label, name in _GNU_LICENSES),
+    *((f"{label}-notice", _GNU_VERSION_FIRST.format(name=name)) for label, name in _GNU_LICENSES),
+    *((f"{label}-text", _GNU_TEXT.format(name=name)) for label, name in _GNU_LICENSES),
     ("apache-2.0-notice", "licensed under the apache license version 2.0"),
+    ("apache-2.0-notice", "licenses this {1} to you under the apache license version 2.0"),
+    ("apache-2.0-text", "apache license version 2.0 january 2004 [[{5}]] terms and conditions for use reproduction "
+                        "and distribution"),
     ("cc-by-notice", "licensed under [[a]] [[the]] [[creative commons]] cc by 4.0 [[international license]]"),
     ("cc-by-nc-notice", "licensed under [[a]] [[the]] [[creative commons]] cc by nc 4.0 [[international license]]"),
+    *((f"{label}-notice", f"licensed under [[a]] [[the]] creative commons {name} {version}")
+      for label, name in _CC_LICENSES for version in _CC_VERSIONS),
+    ("cc0-notice", "extent possible under law {12} waived all copyright and related or neighboring rights"),
     ("mit-notice", "released under the mit license"),
     ("mit-notice", "licensed under the mit license"),
     ("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of {6} "
                  "[[and associated documentation files {4}]] to deal in {4} without restriction"),
+    ("bsd-notice", "licensed under [[the]] [[{2}]] bsd [[{2}]] license"),
+    ("bsd-notice", "governed by a bsd [[style]] license"),
+    ("bsd-text", "redistribution and use [[of {6}]] in source and binary forms with or without modification are "
+                 "permitted [[subject to the limitations in the disclaimer below]] provided that the following "
+                 "conditions are met"),
+    ("isc-notice", "licensed under the isc license"),
+    ("isc-text", "permission to use copy modify [[and]] [[or]] distribute this software [[and its documentation]] for any "
+                 "purpose with or without fee is hereby granted provided that the above copyright notice and this "
+                 "permission notice appear in all copies"),
+    ("0bsd-text", "permission to use copy modify [[and]] [[or]] distribute this software for any purpose with or without "
+                  "fee is hereby granted the software is provided as is"),
+    ("mpl-notice", "subject to the terms of the mozilla public license [[v]] [[version]] 2.0"),
+    ("mpl-notice", "subject to the mozilla public license version {1}"),
+    ("epl-notice", "available under the terms of the eclipse public license [[v]] [[version]] {1}"),
+    ("boost-notice", "distributed under the boost software license version 1.0"),
+    ("zlib-text", "permission is granted to anyone to use this software for any purpose including commercial "
+                  "applications and to alter it and redistribute it freely"),
+    ("unlicense-text", "unencumbered software released into the public domain"),
+    *((label, f"spdx license identifier [[{{5}} or]] {name}") for label, name in _IDENTIFIERS),
 )
 
 # Digits, a-z and everything beyond ASCII, in UTF-8.

@@ -169,6 +169,36 @@ def test_licenses():
     assert scan(None) == (0, 0, None, None, "", "", 0.0)
 
 
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        ("modify it under the terms of the GNU General Public License as published by the Free Software Foundation, "
+         "either version 3 of the License, or (at your option) any later version.", "gpl-notice"),
+        ("under the terms and conditions of the GNU General Public License, version 2, as published by", "gpl-notice"),
+        ("under the terms of version 2 of the GNU General Public License", "gpl-notice"),
+        ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+         "either version 2.1 of the License", "lgpl-notice"),
+        ("GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nCopyright (C) 1989, 1991 Free Software Foundation, Inc.", "gpl-text"),
+        ("GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n\nCopyright (C) 2007 Free Software Foundation", "agpl-text"),
+        ("The ASF licenses this file to You under the Apache License, Version 2.0", "apache-2.0-notice"),
+        ("Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n\nTERMS AND CONDITIONS FOR USE, "
+         "REPRODUCTION, AND DISTRIBUTION", "apache-2.0-text"),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+         "that the following conditions are met:", "bsd-text"),
+        ("governed by a BSD-style license that can be found in the LICENSE file", "bsd-notice"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+         "granted, provided that the above copyright notice and this permission notice appear in all copies.", "isc-text"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-notice"),
+        ("licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License", "cc-by-sa-notice"),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", "gpl-notice"),
+        ("SPDX-License-Identifier: MIT OR Apache-2.0", "apache-2.0-notice"),
+    ],
+)
+def test_standard_license_headers(text, label):
+    found = license_scan._Scanner(license_scan.NAME_TEMPLATES, license_scan.NOTICE_TEMPLATES).scan(text)
+    assert label in found[5].split(",") and found[6] == 1.0
+
+
 def test_mix_meets_its_targets(documents, nothing):
     cells = {("a", "x"): 60, ("a", "y"): 20, ("b", "x"): 5, ("b", "y"): 15}
     factors = mixing.rake(cells, [({"a": 0.5, "b": 0.5}, False), ({"x": 0.3, "y": 0.7}, False)])
