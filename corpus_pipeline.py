@@ -39,9 +39,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of nearly equal ones."""
+    """The first document of each group of nearly equal ones, once if its row is repeated."""
     first = group_similar(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    # Only rows with a repeated id are compared by text, so the other texts needn't move.
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    others = F.struct(*(c for c in docs.columns if c not in ("doc_id", "text")))
+    once = (
+        docs.join(repeated, "doc_id", "left_semi")
+        .groupBy("doc_id", "text")
+        .agg(F.min(others).alias("others"))
+        .select("doc_id", "text", "others.*")
+    )
+    distinct = docs.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return distinct.join(first, "doc_id", "left_semi").select(docs.columns)
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

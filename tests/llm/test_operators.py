@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fieldlake.llm import (
     fingerprints,
     language_id,
@@ -89,6 +90,13 @@ def test_groups_match_brute_force(documents, nothing, texts):
     assert similar_documents.group_similar(nothing).count() == 0
 
 
+def test_one_row_stays_of_a_repeated_document(spark, documents):
+    once = corpus_pipeline.keep_one_of_similar(spark, documents, "").collect()
+    twice = corpus_pipeline.keep_one_of_similar(spark, documents.union(documents.where("doc_id in (3, 6)")), "").collect()
+    assert sorted(r["doc_id"] for r in twice) == sorted(r["doc_id"] for r in once)
+    assert {3, 6} <= {r["doc_id"] for r in twice}
+
+
 def test_lines_match_brute_force(documents, nothing, texts):
     earlier, expected = [], {}
     for i, text in texts.items():
