@@ -124,6 +124,20 @@ def test_fingerprints(spark, documents, texts):
     assert following == {i: texts[(i + 1) % len(texts)] or "" for i in texts}
 
 
+def test_half_changed_texts_share_a_fingerprint(spark):
+    rng = random.Random(3)
+    short = [words(rng, 8) for _ in range(3)]
+    # Made-up runs of characters, not sentences.
+    chinese = "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(300))
+    pairs = [
+        (0, " ".join(short[0] + short[1]), " ".join(short[0] + short[2])),
+        (1, chinese, chinese[:150] + " ".join(words(rng, 150))),
+    ]
+    a, b = (fingerprints.hashes_of(fingerprints.winnow(F.col(c))) for c in "ab")
+    found = spark.createDataFrame(pairs, "doc_id int, a string, b string").select(fingerprints.likeness(a, b), fingerprints.likeness(a, a))
+    assert all(near > 0.1 and same == 1 for near, same in found.collect())
+
+
 def test_token_counts_equal_the_unigram_tokenizer():
     from tokenizers import Tokenizer, models
 
