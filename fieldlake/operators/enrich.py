@@ -57,8 +57,9 @@ def with_averages(df: DataFrame, time_col: str = "_utc", rows: int = ROLLING_ROW
     """Add ``7d_rolling_avg`` (this row and up to ``rows - 1`` before it in its
     batch series) and ``daily_avg_value`` (batch, written date, sensor, type).
 
-    A series lies within one batch, which is one gateway's file of one day, so
-    its size doesn't grow with the fleet. Both windows share one shuffle.
+    A series lies within one batch, which is one gateway's file of one day, and
+    in one task. Devices without a configured id share one, so the largest
+    series grows with their number. Both windows share one shuffle.
     """
     series = [BATCH, SENSOR, READING_TYPE]
     recent = (
