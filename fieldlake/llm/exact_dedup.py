@@ -24,6 +24,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # All stores of an executor share a fixed amount of memory; the rest is on disk.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Between the steps of a run, and after it, executors hold no local copy.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 
