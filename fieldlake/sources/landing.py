@@ -124,19 +124,20 @@ def footer_reader():
                             p = p[1:]
                     else:
                         fs, p = pafs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
-                    # A store that can't be read raises here; only a footer that
-                    # makes no sense counts as unreadable.
+                    # A store that can't be read raises; a file that isn't Parquet,
+                    # or whose footer makes no sense, counts as unreadable.
                     with fs.open_input_file(p) as f:
-                        tail = f.read_at(min(size, 8), max(0, size - 8))
-                        whole = f.read_at(footer := min(size, 8 + int.from_bytes(tail[:4], "little")), size - footer)
-                    try:
-                        meta = pq.read_metadata(pa.BufferReader(b"PAR1" + whole))
-                        schema = meta.schema.to_arrow_schema()
-                        col_names = list(schema.names)
-                        col_types = [type_name(t) for t in schema.types]
-                        n = int(meta.num_rows)
-                    except Exception:
-                        col_names = col_types = n = None
+                        try:
+                            meta = pq.read_metadata(f)
+                            schema = meta.schema.to_arrow_schema()
+                            col_names = list(schema.names)
+                            col_types = [type_name(t) for t in schema.types]
+                            n = int(meta.num_rows)
+                        except pa.ArrowInvalid:
+                            pass
+                        except OSError as error:
+                            if "thrift" not in str(error):
+                                raise
                 names.append(col_names)
                 types.append(col_types)
                 counts.append(n)
