@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.missing import is_missing
 from fieldlake.functions.timestamps import parse_utc
-from fieldlake.operators.median import median_bracket, medians_from_bracket
+from fieldlake.operators.median import median_bracket, medians_from_bracket, narrowed
 from fieldlake.schema import BATCH, CRITICAL_COLUMNS, READING_TYPE, TIMESTAMP, VALUE
 
 DEFAULT_SCOPE = (BATCH,)
@@ -111,7 +111,9 @@ def flag_and_replace(
         *median_bracket(value),
     )
     with_profile = df.join(profile, keys, "inner")
-    medians = medians_from_bracket(with_profile, keys, value, "_median")
+    # Without a scope a group holds a reading type of the whole data set.
+    bracketed = with_profile if scope else narrowed(with_profile, keys, value)
+    medians = medians_from_bracket(bracketed, keys, value, "_median")
     scored = with_profile.withColumn(
         "zscore", score(F.col(value), F.col("_mean"), F.col("_std"))
     ).withColumn("is_outlier", F.col("zscore") > F.lit(threshold))

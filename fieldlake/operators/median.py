@@ -14,7 +14,9 @@ instead:
 
 The bracket is twice as wide as the sketch's rank error, so it always
 contains the middle ranks, and the band holds about ``4 / accuracy`` of a
-group's rows.
+group's rows. Where groups span a whole corpus, that band grows, too:
+:func:`narrowed` brackets the middle ranks again within it, which leaves about one
+row in a million.
 """
 
 from __future__ import annotations
@@ -40,6 +42,36 @@ def median_bracket(value: str, accuracy: int = DEFAULT_ACCURACY):
     ]
 
 
+# A band is narrowed to a few of so many steps of its ranks.
+_STEPS = 1000
+
+
+def narrowed(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``rows`` with a tighter bracket ``_q`` of their group's middle ranks.
+
+    One partially aggregated shuffle; each group keeps a sketch of fixed size.
+    """
+    v, lo, hi = F.col(value), F.col("_q")[0], F.col("_q")[1]
+    steps = [i / _STEPS for i in range(_STEPS + 1)]
+    band = (
+        rows.where(v <= hi)
+        .groupBy(*keys)
+        .agg(
+            F.max("_n").alias("_n"), F.max("_q").alias("_q"),
+            F.count_if(v < lo).alias("_below"), F.count_if(v >= lo).alias("_m"),
+            F.percentile_approx(F.when(v >= lo, v), steps, DEFAULT_ACCURACY).alias("_grid"),
+        )
+    )
+    # Two steps more on either side than the ranks need cover the sketch's error.
+    first, last = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    step = lambda rank: (rank - F.col("_below")) * _STEPS / F.col("_m")
+    below, above = (F.floor(step(first)) - 2).cast("int"), (F.ceil(step(last)) + 2).cast("int")
+    edges = F.array(
+        F.when(below >= 0, F.get("_grid", below)).otherwise(lo), F.when(above <= _STEPS, F.get("_grid", above)).otherwise(hi)
+    )
+    return rows.drop("_q").join(band.select(*keys, edges.alias("_q")), list(keys))
+
+
 def medians_from_bracket(
     rows: DataFrame, keys: Sequence[str], value: str, out: str
 ) -> DataFrame:
@@ -86,16 +118,19 @@ def exact_group_median(
     out: str = "median_value",
     count_col: str | None = "readings",
     accuracy: int = DEFAULT_ACCURACY,
+    narrow: bool = False,
 ) -> DataFrame:
     """One row per group: the exact median of ``value`` (nulls ignored).
 
     The median is the middle value, or the mean of the two middle values for
-    an even count, as numpy and pandas define it.
+    an even count, as numpy and pandas define it. ``narrow`` is for groups that
+    grow with the whole data set.
     """
     keys = list(keys)
     rows = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     bracket = rows.groupBy(*keys).agg(*median_bracket("_v", accuracy))
-    medians = medians_from_bracket(rows.join(bracket, keys), keys, "_v", out)
+    bracketed = rows.join(bracket, keys)
+    medians = medians_from_bracket(narrowed(bracketed, keys, "_v") if narrow else bracketed, keys, "_v", out)
     result = medians.join(bracket.select(*keys, "_n"), keys)
     if count_col:
         return result.withColumnRenamed("_n", count_col)

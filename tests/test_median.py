@@ -6,8 +6,15 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from fieldlake.operators.median import approx_group_median, exact_group_median
+from fieldlake.operators.median import (
+    approx_group_median,
+    exact_group_median,
+    median_bracket,
+    medians_from_bracket,
+    narrowed,
+)
 
 
 def groups(seed: int):
@@ -31,13 +38,13 @@ def groups(seed: int):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("accuracy", [10, 10_000])
-def test_exact_median_matches_numpy(spark, seed, accuracy):
+@pytest.mark.parametrize("accuracy, narrow", [(10, False), (10, True), (10_000, True)])
+def test_exact_median_matches_numpy(spark, seed, accuracy, narrow):
     rows = groups(seed)
     df = spark.createDataFrame(rows, "g string, value double").repartition(5)
     got = {
         r["g"]: (r["median_value"], r["readings"])
-        for r in exact_group_median(df, ["g"], accuracy=accuracy).collect()
+        for r in exact_group_median(df, ["g"], accuracy=accuracy, narrow=narrow).collect()
     }
     expected = {}
     for g in {k for k, _ in rows}:
@@ -60,3 +67,14 @@ def test_approx_median_rank_within_tolerance(spark):
         assert r["approx_median"] in vals and r["readings"] == n
         middle = (n + 1) / 2
         assert lo - 1 - 0.01 * n <= middle <= hi + 1 + 0.01 * n
+
+
+def test_narrowed_band_of_a_large_group_is_small_and_exact(spark):
+    """Three million distinct values of one group, shuffled by multiplication."""
+    n = 3_000_000
+    rows = spark.range(n).select(F.lit("g").alias("g"), ((F.col("id") * 1_234_577) % n).cast("double").alias("v"))
+    bracketed = rows.join(rows.groupBy("g").agg(*median_bracket("v", accuracy=100)), "g")
+    tight = narrowed(bracketed, ["g"], "v")
+    values = tight.where("v between _q[0] and _q[1]").count()
+    assert values < n / 1000 < bracketed.where("v between _q[0] and _q[1]").count()
+    assert medians_from_bracket(tight, ["g"], "v", "m").first()["m"] == (n - 1) / 2
