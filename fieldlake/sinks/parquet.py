@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldlake.schema import BATCH, ENRICHED_COLUMNS, ENRICHED_SCHEMA, SENSOR
+from fieldlake.schema import BATCH, ENRICHED_COLUMNS, ENRICHED_SCHEMA
+from fieldlake.session import new_run_dir
 
 PUBLISH_KEYS = ("date", "sensor_id")
 
@@ -42,9 +43,8 @@ def write_batches(
 ) -> None:
     """Store rows partitioned by batch, replacing only the batches present.
 
-    ``processed`` names all batches that the run handled. One of them that has
-    no rows now gets a row of nulls, which replaces what it had before and which
-    :func:`read_batches` leaves out.
+    ``processed`` names all batches that the run handled. What one of them had
+    stored before goes, too, if it has no rows now.
 
     Rows are rebalanced on the batch first: each batch lands in few files,
     and adaptive execution splits a very large batch over several tasks.
@@ -52,15 +52,32 @@ def write_batches(
     keys) and sorted within each task, so every batch folder's files, read
     in name order, hold the batch in that order.
     """
-    if processed is not None:
-        without_rows = processed.select(BATCH).distinct().join(df.select(BATCH).distinct(), BATCH, "left_anti")
-        df = df.unionByName(without_rows, allowMissingColumns=True)
+    spark = df.sparkSession
+    before = None
+    if processed is not None and exists(spark, path):
+        before = _batch_files(spark, path).join(processed.select(BATCH).distinct(), BATCH, "left_semi")
+        listing = new_run_dir(spark, "stored-files")
+        before.write.parquet(listing)
+        before = spark.read.schema(before.schema).parquet(listing)
     if sort_by:
         keys = [BATCH, *sort_by]
         df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     else:
         df = df.hint("rebalance", BATCH)
     _dynamic(df.write.partitionBy(BATCH)).parquet(path)
+    if before is not None:
+        # A file that is still there belongs to a batch that this run gave no rows.
+        outdated = before.join(_batch_files(spark, path), [BATCH, "file_path"], "left_semi")
+        folder = F.regexp_extract("file_path", "^(.*)/[^/]+$", 1)
+        nothing = spark.createDataFrame([], df.drop(BATCH).schema)
+        for row in outdated.select(folder.alias("folder")).distinct().toLocalIterator():
+            nothing.write.mode("overwrite").parquet(row["folder"])
+
+
+def _batch_files(spark: SparkSession, path: str) -> DataFrame:
+    """``batch_id, file_path`` of the files in a stage that hold rows."""
+    stage = spark.read.schema(f"{BATCH} string").option("basePath", path).parquet(path)
+    return stage.select(BATCH, "_metadata.file_path").distinct()
 
 
 def read_batches(
@@ -71,8 +88,6 @@ def read_batches(
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    if SENSOR in schema.fieldNames():
-        df = df.where(F.col(SENSOR).isNotNull())
     if batches is not None:
         df = df.join(batches.select(BATCH).distinct(), BATCH, "left_semi")
     return df.select(*[f.name for f in schema.fields])

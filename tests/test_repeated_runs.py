@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 
@@ -75,10 +76,16 @@ def test_batch_that_turns_bad_loses_its_stored_rows(spark, scratch):
     def stored():
         manifest = L.read_manifest(spark, landing)
         stages.transform(spark, manifest, L.scan(spark, manifest), active, f"{scratch}/c", f"{scratch}/t").count()
-        return sinks.read_batches(spark, f"{scratch}/t", ENRICHED_SCHEMA).count()
+        # Any reader of Parquet finds the batches' rows and nothing else.
+        assert ds.dataset(f"{scratch}/t").to_table(["value"])["value"].null_count == 0
+        assert ds.dataset(f"{scratch}/c").to_table(["sensor_id"])["sensor_id"].null_count == 0
+        rows = sinks.read_batches(spark, f"{scratch}/t", ENRICHED_SCHEMA).count()
+        assert ds.dataset(f"{scratch}/t").count_rows() == rows
+        return rows
 
     upload(landing, "20250605_gw1", [20.0, 21.0])
     upload(landing, "20250606_gw1", [20.0])
+    upload(landing, "20250607_gw1", [])
     assert stored() == 3
     upload(landing, "20250605_gw1", [20.0, 21.0], timestamp=["2025-06-05 08:00:00", "ERR_RTC"])
     assert stored() == 1
