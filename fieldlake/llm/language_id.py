@@ -26,9 +26,16 @@ WORDS_AT_ONCE = 50_000
 REMEMBERED_WORDS = 200_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
+# Hashes of ids lie below this.
+_HASHES = 2**62
 _PREDICTION = "lang_pred string, score double"
 
 
+def hash_limit(documents: int, wanted: int) -> int:
+    """The limit below which the id hashes of about ``wanted`` of so many documents lie."""
+    return _HASHES * min(wanted, documents) // max(documents, 1)
+
+
 def fit(labelled: DataFrame, max_documents: int = 3_000, min_count: int = 3) -> dict:
     """Per-language log frequencies of words and n-grams.
 
@@ -38,8 +45,8 @@ def fit(labelled: DataFrame, max_documents: int = 3_000, min_count: int = 3) ->
     n-grams seen fewer than ``min_count`` times are left to shorter n-grams.
     """
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    share = min(1.0, max_documents / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+    limit = hash_limit(known.count(), max_documents)
+    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(_HASHES)) < F.lit(limit))
     counts = (
         sample.select("lang", "text")
         .mapInArrow(_count_grams, "lang string, whole boolean, gram string, n bigint")
@@ -119,7 +126,8 @@ class _Scorer(dict):
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = _LETTERS.findall(text.lower()) if text else []
-        if not words or not self.languages:
+        # Signs such as "½" or "②" are found, too, but aren't letters.
+        if not self.languages or not any(c.isalpha() for word in words for c in word):
             return UNDETERMINED, 0.0
         total = np.zeros(len(self.languages))
         for i in range(0, len(words), WORDS_AT_ONCE):

@@ -13,7 +13,7 @@ import heapq
 import math
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -72,6 +72,27 @@ def byte_encoder(tokenizer_file: str):
     return tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def id_encoder(tokenizer_file: str) -> Callable[[str], np.ndarray]:
+    """Token ids of any text, special tokens written in it included.
+
+    :func:`byte_encoder` is fast, but refuses texts with some 100,000 white-space characters in a row.
+    The vocabulary's own tokenizer, loaded when first needed, takes those.
+    """
+    fast, slow = byte_encoder(tokenizer_file), []
+
+    def ids(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            if not slow:
+                from tokenizers import Tokenizer
+
+                slow.append(Tokenizer.from_file(tokenizer_file))
+            return np.array(slow[0].encode(text, add_special_tokens=False).ids, "<u4")
+
+    return ids
+
+
 def difference(sizes: list[int], windows: int) -> list[list[int]]:
     """Indexes of ``sizes`` dealt over ``windows`` with nearly equal sums."""
     partitions = []
@@ -182,7 +203,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = CA
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_encoder(tokenizer_file)
+        encode = id_encoder(tokenizer_file)
         packer = _Packer(capacity, TaskContext.get().partitionId())
         id_type = None
 
@@ -196,8 +217,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = CA
         for batch in batches:
             id_type = batch.schema.field(0).type
             for document, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                packer.add(document, np.append(ids, END_OF_TEXT).astype("<u4"))
+                packer.add(document, np.append(encode(text.as_py() or ""), END_OF_TEXT).astype("<u4"))
             if packer.rows:
                 yield rows()
         packer.flush()

@@ -45,7 +45,7 @@ def best_of_shard(query: np.ndarray, candidates: np.ndarray, low: np.ndarray, hi
 
     ``low`` and ``high`` bound each column of ``candidates``.
     """
-    if len(candidates) <= k:
+    if len(candidates) <= k or not len(query):
         return np.arange(len(candidates))
     most, least = np.maximum(query * low, query * high), np.minimum(query * low, query * high)
     order = np.argsort(least - most, kind="stable")

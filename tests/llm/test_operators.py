@@ -183,6 +183,14 @@ def test_packing_holds_every_token_once(documents, nothing, texts):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+def test_very_long_white_space_is_encoded():
+    from tokenizers import Tokenizer
+
+    path = packing.vocabulary_file()
+    text = "a" + "\n" * 600_000 + " b" + " " * 600_000
+    assert packing.id_encoder(path)(text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_licenses():
     scan = license_scan._Scanner(license_scan.NAME_TEMPLATES, license_scan.NOTICE_TEMPLATES).scan
     assert scan("Licensed under the Apache License, Version 2.0.") == (8, 1, 3, 3, "apache", "apache,apache-2.0-notice", 1.0)
@@ -284,6 +292,8 @@ def test_nearest_match_brute_force(spark):
     }
     assert {tuple(r) for r in vector_search.nearest(table, F.col("vec_id") % 50 == 0).collect()} == expected
     assert vector_search.nearest(table.limit(0), F.lit(True)).count() == 0
+    empty = spark.createDataFrame([(i, []) for i in range(20)], table.schema)
+    assert {r["score"] for r in vector_search.nearest(empty, F.col("vec_id") == 3).collect()} == {0}
 
 
 def test_language_of_held_out_texts(spark, nothing):
@@ -294,6 +304,12 @@ def test_language_of_held_out_texts(spark, nothing):
     model = language_id.fit(table.where("doc_id < 60"))
     found = language_id.identify(table.where("doc_id >= 60"), model).collect()
     assert all(r["lang"] == r["lang_pred"] for r in found)
-    odd = spark.createDataFrame([(1, None), (2, "123 !"), (3, "Stein")], "doc_id bigint, text string")
-    assert [r["lang_pred"] for r in language_id.identify(odd, model).orderBy("doc_id").collect()] == ["und", "und", "de"]
-    assert language_id.identify(odd, language_id.fit(nothing)).where("lang_pred = 'und'").count() == 3
+    odd = spark.createDataFrame([(1, None), (2, "123 !"), (3, "Stein"), (4, "5½ ②")], "doc_id bigint, text string")
+    assert [r["lang_pred"] for r in language_id.identify(odd, model).orderBy("doc_id").collect()] == ["und", "und", "de", "und"]
+    assert language_id.identify(odd, language_id.fit(nothing)).where("lang_pred = 'und'").count() == 4
+
+
+@pytest.mark.parametrize("documents", [0, 10, 3_000, 10**6, 10**13])
+def test_sample_for_languages_never_gets_empty(documents):
+    chosen = language_id.hash_limit(documents, 3_000) / 2**62 * documents
+    assert chosen == pytest.approx(min(documents, 3_000))
