@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldlake.operators import quality as Q
+from fieldlake.operators import summaries as S
 from fieldlake.operators.cleaning import clean, deduplicate, drop_incomplete
 from fieldlake.operators.enrich import enrich, unparsable_batches
 from fieldlake.schema import (
@@ -259,7 +260,12 @@ def validate(
     spark = enriched.sparkSession
     stored = stored_path and not enriched.isEmpty()
     Q.check_types(spark.read.option("mergeSchema", True).parquet(stored_path) if stored else enriched)
-    parts = Q.sections(enriched, active_rules)
+    # Two passes over the rows; both reports are made from the few rows they leave.
+    path, parts = new_run_dir(spark, "quality"), []
+    for name, table in zip(("types", "hours"), S.summarise_quality(enriched, active_rules), strict=True):
+        table.write.parquet(f"{path}/{name}")
+        parts.append(spark.read.schema(table.schema).parquet(f"{path}/{name}"))
+    parts = S.quality_sections(S.QualitySummary(*parts))
     report = Q.quality_report(enriched, active_rules, parts)
     if report_path:
         sinks.write_report_csv(
@@ -279,9 +285,42 @@ def validate(
     return report
 
 
+def summarise(
+    enriched: DataFrame, active_rules: DataFrame, summaries_dir: str, processed: DataFrame | None = None
+) -> None:
+    """Store what the quality report needs to know of the given batches.
+
+    One of the ``processed`` batches that has no rows now loses its summary.
+    """
+    summary = S.summarise_quality(enriched, active_rules)
+    sinks.write_batches(summary.types, f"{summaries_dir}/types", processed=processed)
+    sinks.write_batches(summary.hours, f"{summaries_dir}/hours", processed=processed)
+
+
+def report_from_summaries(stage: DataFrame, active_rules: DataFrame, summaries_dir: str) -> DataFrame:
+    """The long-form quality report over all batches with a stored summary.
+
+    Only the column types of ``stage`` are looked at, and checked as in :func:`validate`.
+    """
+    types, hours = (
+        sinks.read_batches(stage.sparkSession, f"{summaries_dir}/{name}", T.StructType.fromDDL(ddl))
+        for name, ddl in (("types", S.TYPES), ("hours", S.HOURS))
+    )
+    return Q.quality_report(stage, active_rules, S.quality_sections(S.QualitySummary(types, hours)))
+
+
 # ------------------------------------------------------------------ load
 
 
+def offer_transformed(spark: SparkSession, transformed_dir: str, name: str = "transformed_data") -> None:
+    """Let SQL read the stored transformed stage under ``name``.
+
+    Offered again, the relation shows what is stored by then. A stage without
+    rows, or never written, is a relation without rows.
+    """
+    sinks.read_batches(spark, transformed_dir, ENRICHED_SCHEMA).createOrReplaceTempView(name)
+
+
 def load(
     spark: SparkSession,
     transformed: DataFrame,
