@@ -39,10 +39,16 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of nearly equal ones, once if its row is repeated."""
-    first = group_similar(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    # Only rows with a repeated id are compared by text, so the other texts needn't move.
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    """The first document of each group of nearly equal ones, once if its row is repeated.
+
+    Few documents go, so the others are kept by the absence of their ids. These and the
+    repeated ids are stored first: Spark then knows their size and need not move the
+    texts where they are few. Rows without ``doc_id`` are in no group and stay.
+    """
+    path = new_run_dir(spark, "similar")
+    group_similar(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id").write.parquet(f"{path}/later")
+    docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id").write.parquet(f"{path}/repeated")
+    later, repeated = (spark.read.parquet(f"{path}/{name}") for name in ("later", "repeated"))
     others = F.struct(*(c for c in docs.columns if c not in ("doc_id", "text")))
     once = (
         docs.join(repeated, "doc_id", "left_semi")
@@ -51,16 +57,23 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
         .select("doc_id", "text", "others.*")
     )
     distinct = docs.join(repeated, "doc_id", "left_anti").unionByName(once)
-    return distinct.join(first, "doc_id", "left_semi").select(docs.columns)
+    return distinct.join(later, "doc_id", "left_anti").select(docs.columns)
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample in which sources, languages and topics have their target shares."""
+    """A sample in which sources, languages and topics have their target shares.
+
+    Documents without a language or source are sampled like others. Rows are chosen by
+    a hash of their id, so repeated ones stay or go together.
+    """
     return mix_documents(docs).where("sampled").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents in training sequences."""
+    """The pieces of all documents in training sequences.
+
+    A null or empty text is an end-of-text token alone; a repeated row is packed twice.
+    """
     return pack_documents(docs, vocabulary_file())
 
 
