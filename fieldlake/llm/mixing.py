@@ -175,8 +175,7 @@ def mix(
     values the data hold, and only their sums of ``weight`` reach the driver.
     The most wanted cell is kept whole. The draw
     depends on ``doc_id`` and ``seed`` alone: a repeated run, and a repeated
-    row, has the same outcome. Rows without weight are kept: they can't
-    unbalance the mix.
+    row, has the same outcome. A row without weight has the probability of its cell.
     """
     for d in dimensions:
         if sum(d.shares.values()) > 1 + 1e-9 or min(d.shares.values(), default=0) < 0:
