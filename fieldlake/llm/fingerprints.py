@@ -3,8 +3,7 @@
 Every run of K words is hashed, and of each W neighbouring hashes the smallest
 is kept, the rightmost of equal ones, with its position. Two texts that share
 K + W - 1 consecutive words therefore share a kept hash. Characters of scripts
-written without spaces count as words, and texts of few words also keep hashes
-of runs of characters.
+written without spaces count as words. Texts of every length are treated alike.
 """
 
 from __future__ import annotations
@@ -14,13 +13,9 @@ from pyspark.sql import functions as F
 
 from fieldlake.llm.corpus import read_documents
 
-GRAM_WORDS = 5
-WINDOW_GRAMS = 8
-# Texts of fewer words also have grams of characters. The bound lies far above the
-# words that a match by words needs, so that a short text and its changed copy
-# have them both.
-FEW_WORDS = 100
-GRAM_CHARS = 12
+# Small enough that a text of twelve words still matches a copy whose second half is new.
+GRAM_WORDS = 3
+WINDOW_GRAMS = 4
 # Thai, Lao, Burmese, Khmer, kana and Han as ranges: looking up each character's script is slow.
 UNSPACED = (
     r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF"
@@ -36,19 +31,19 @@ LAST_PLACE = 2**PLACE_BITS - 1
 def winnow(text: Column, k: int = GRAM_WORDS, w: int = WINDOW_GRAMS) -> Column:
     """Kept hashes of a text with their places, one number each.
 
-    A text of fewer than ``k`` words is one gram of words. A text without words
-    is hashed as its characters are; so is a null text, as an empty one.
+    A text of fewer than ``k`` words is one gram, and one without words is a
+    single word. A null text counts as an empty one.
     """
     whole = F.coalesce(text, F.lit(""))
     spaced = F.when(whole.rlike(UNSPACED), F.regexp_replace(whole, f"({UNSPACED})", " $1 ")).otherwise(whole)
     words = F.filter(F.split(spaced, r"[ \t\n\x0B\f\r]"), lambda word: word != "")
     words = _with(words, lambda words: F.when(F.size(words) > 0, words).otherwise(F.array(whole)))
 
-    def grams(parts: Column, k: int) -> Column:
+    def grams(words: Column) -> Column:
         return F.transform(
-            F.sequence(F.lit(0), F.greatest(F.size(parts) - k, F.lit(0))),
+            F.sequence(F.lit(0), F.greatest(F.size(words) - k, F.lit(0))),
             lambda i: F.shiftleft(
-                F.xxhash64(*(F.get(parts, i + j) for j in range(k))).bitwiseAND(F.lit(0x7FFFFFFF)), PLACE_BITS
+                F.xxhash64(*(F.get(words, i + j) for j in range(k))).bitwiseAND(F.lit(0x7FFFFFFF)), PLACE_BITS
             ).bitwiseOR(F.lit(LAST_PLACE) - i),
         )
 
@@ -58,14 +53,7 @@ def winnow(text: Column, k: int = GRAM_WORDS, w: int = WINDOW_GRAMS) -> Column:
             lambda i: F.array_min(F.slice(numbers, i, F.lit(w))),
         )
 
-    def kept(parts: Column, k: int) -> Column:
-        return _with(_with(parts, lambda parts: grams(parts, k)), minima)
-
-    def kept_of_both(words: Column) -> Column:
-        of_characters = kept(F.split(F.array_join(words, " "), ""), GRAM_CHARS)
-        return F.when(F.size(words) < FEW_WORDS, F.concat(kept(words, k), of_characters)).otherwise(kept(words, k))
-
-    return F.array_distinct(_with(words, kept_of_both))
+    return F.array_distinct(_with(_with(words, grams), minima))
 
 
 def _with(value: Column, use) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -9,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -124,6 +126,48 @@ def test_fingerprints(spark, documents, texts):
     assert following == {i: texts[(i + 1) % len(texts)] or "" for i in texts}
 
 
+def kept_by_hand(text):
+    """Positions and hashes that winnowing keeps, each gram hashed by itself."""
+    k, w = fingerprints.GRAM_WORDS, fingerprints.WINDOW_GRAMS
+    parts, hashes = WORD.findall(text or "") or [text or ""], []
+    for i in range(max(1, len(parts) - k + 1)):
+        h = 42
+        for word in parts[i : i + k]:
+            h = xxhash.xxh64_intdigest(word.encode(), h)
+        hashes.append(h & 0x7FFFFFFF)
+    windows = [range(i, min(i + w, len(hashes))) for i in range(max(1, len(hashes) - w + 1))]
+    return {min((hashes[i], -i) for i in window) for window in windows}
+
+
+def test_fingerprints_match_brute_force(spark, documents, texts, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in fingerprints.document_fingerprints(spark, str(tmp_path)).collect()}
+    assert found.keys() == texts.keys()
+    for i, text in texts.items():
+        text, following = text or "", texts[(i + 1) % len(texts)] or ""
+        edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
+        own, changed, after = map(kept_by_hand, (text, edited, following))
+        marks = {(int(x, 16) >> 32, (int(x, 16) & 0xFFFFFFFF) - 0xFFFFFFFF) for x in found[i]["fingerprint"].split(".")}
+        assert marks == own
+        assert found[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        for column, other in (("near_edited", changed), ("near_next", after)):
+            a, b = {h for h, _ in own}, {h for h, _ in other}
+            assert found[i][column] == pytest.approx(len(a & b) / len(a | b))
+
+
+def test_likeness_does_not_depend_on_the_number_of_words(spark):
+    """A half-changed copy that is a little shorter or longer is as near as one of equal length."""
+    rng = random.Random(8)
+    pairs = []
+    for n in (97, 99, 101, 103):
+        for _ in range(50):
+            text = words(rng, 102)
+            pairs.append((n, " ".join(text), " ".join(text[:51] + words(rng, n - 51))))
+    a, b = (fingerprints.hashes_of(fingerprints.winnow(F.col(c))) for c in "ab")
+    near = spark.createDataFrame(pairs, "n int, a string, b string").groupBy("n").agg(F.avg(fingerprints.likeness(a, b)).alias("near")).collect()
+    assert max(r["near"] for r in near) - min(r["near"] for r in near) < 0.05
+
+
 def test_half_changed_texts_share_a_fingerprint(spark):
     rng = random.Random(3)
     short = [words(rng, 8) for _ in range(3)]
