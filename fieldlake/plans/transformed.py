@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.missing import is_missing
 from fieldlake.functions.timestamps import format_iso_utc
+from fieldlake.operators import fleet
 from fieldlake.operators import quality as Q
 from fieldlake.operators.calibration import (
     ACTIVE,
@@ -24,6 +25,7 @@ from fieldlake.operators.calibration import (
 from fieldlake.operators.cleaning import clean, deduplicate, drop_incomplete
 from fieldlake.operators.enrich import drop_unparsable_batches, enrich, with_parsed_time
 from fieldlake.schema import BATCH, READING_TYPE, SENSOR, SERIES, TIMESTAMP, VALUE
+from fieldlake.session import new_run_dir
 from fieldlake.sources.tables import readings, rules
 
 
@@ -232,3 +234,20 @@ def stream_quality_totals(
         F.count_if(F.coalesce(violates(), F.lit(False))).alias("out_of_range"),
         F.count_if(is_missing("battery_level")).alias("missing_battery"),
     )
+
+
+def hourly_sensor_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per sensor and hour with a column per reading type and short gaps
+    filled, as irrigation and forecast models want it."""
+    return fleet.hourly_table(transformed(spark, tables_dir))
+
+
+def sensor_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each sensor reads above or below the fleet, to choose those to calibrate.
+
+    The daily averages are stored first, since medians read them several times.
+    """
+    path = new_run_dir(spark, "daily-averages")
+    daily = daily_average_across_batches(spark, tables_dir).select("date", *SERIES, "avg_value")
+    daily.write.parquet(path)
+    return fleet.sensor_bias(spark.read.schema(daily.schema).parquet(path))
