@@ -72,8 +72,8 @@ NOTICE_TEMPLATES = (
     ("apache-2.0-notice", "licenses this {1} to you under the apache license version 2.0"),
     ("apache-2.0-text", "apache license version 2.0 january 2004 [[{5}]] terms and conditions for use reproduction "
                         "and distribution"),
-    ("cc-by-notice", "licensed under [[a]] [[the]] [[creative commons]] cc by 4.0 [[international license]]"),
-    ("cc-by-nc-notice", "licensed under [[a]] [[the]] [[creative commons]] cc by nc 4.0 [[international license]]"),
+    *((f"{label}-notice", f"licensed under [[a]] [[the]] [[creative commons]] {label.replace('-', ' ')} {version}")
+      for label in dict(_CC_LICENSES) for version in _CC_VERSIONS),
     *((f"{label}-notice", f"licensed under [[a]] [[the]] creative commons {name} {version}")
       for label, name in _CC_LICENSES for version in _CC_VERSIONS),
     ("cc0-notice", "extent possible under law {12} waived all copyright and related or neighboring rights"),

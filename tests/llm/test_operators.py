@@ -264,6 +264,8 @@ def test_licenses():
          "granted, provided that the above copyright notice and this permission notice appear in all copies.", "isc-text"),
         ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-notice"),
         ("licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License", "cc-by-sa-notice"),
+        ("This text is licensed under CC BY-SA 4.0.", "cc-by-sa-notice"),
+        ("licensed under a Creative Commons CC BY-NC-ND 3.0 license", "cc-by-nc-nd-notice"),
         ("SPDX-License-Identifier: GPL-2.0-or-later", "gpl-notice"),
         ("SPDX-License-Identifier: MIT OR Apache-2.0", "apache-2.0-notice"),
     ],
