@@ -116,6 +116,18 @@ def test_lines_match_brute_force(documents, nothing, texts):
     assert line_dedup.deduplicate_lines(nothing).count() == 0
 
 
+def test_texts_without_repeated_lines_are_not_shuffled(spark):
+    rows = [(i, f"text {i} has lines of its own\nand {i * i} more") for i in range(100)]
+    documents = spark.createDataFrame([*rows, (100, rows[7][1])], "doc_id bigint, text string")
+    wanted = spark.createDataFrame([(100,)], "doc_id bigint")
+    some, others = line_dedup._split_by(documents, wanted, "doc_id")
+    assert {r["doc_id"] for r in some.collect()} >= {100}
+    assert sorted([*some.collect(), *others.collect()]) == sorted(documents.collect())
+    assert others.count() > 90
+    plan = others._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+
 def test_fingerprints(spark, documents, texts):
     kept = {r["doc_id"]: r["f"] for r in documents.select("doc_id", fingerprints.winnow(F.col("text")).alias("f")).collect()}
     assert kept[6] == kept[7] and kept[0] == kept[1]
