@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -203,3 +204,23 @@ def test_type_check_lists_every_mismatch(spark):
         Q.check_types(df)
     assert "value" in str(err.value) and "battery_level" in str(err.value)
     assert "reading_type" not in str(err.value)
+
+
+def joins_and_moves(df):
+    """How often the plan merges sorted tables, and by what it deals out rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("SortMergeJoin"), re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+
+
+def test_rows_move_once_on_their_way_to_the_transformed_stage(spark, scratch):
+    builtin_rules(spark).write.parquet(f"{scratch}/rules")
+    active = preset(spark.read.parquet(f"{scratch}/rules"), ACTIVE)
+    out = enrich(C.clean(raw(spark, {})), active)
+    assert joins_and_moves(out) == (0, ["batch_id", "reading_type"])  # readings, and rules
+
+
+def test_median_of_a_batch_counts_equal_values_and_ignores_others(spark):
+    values = [1.0, 2.0, 2.0, 5.0, *[3.0] * 20, *[4.0] * 24, 1e6]
+    rows = [{"value": v} for v in values] + [{"batch_id": "20250606", "value": 9.0}]
+    cleaned = C.clean(raw(spark, *rows), keep_original=True)
+    assert cleaned.where("is_outlier").select("original_value", "value").collect() == [(1e6, 4.0)]
