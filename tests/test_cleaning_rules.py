@@ -224,3 +224,9 @@ def test_median_of_a_batch_counts_equal_values_and_ignores_others(spark):
     rows = [{"value": v} for v in values] + [{"batch_id": "20250606", "value": 9.0}]
     cleaned = C.clean(raw(spark, *rows), keep_original=True)
     assert cleaned.where("is_outlier").select("original_value", "value").collect() == [(1e6, 4.0)]
+
+
+def test_pooled_statistics_leave_readings_in_place(spark):
+    joins, moves = joins_and_moves(C.clean_across_batches(raw(spark, {})))
+    assert joins == 0
+    assert moves[0] == "sensor_id"  # a reading is kept once, whichever batches hold it
