@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 from collections import Counter
@@ -130,3 +131,11 @@ def test_compaction_leaves_one_file_and_every_row(spark, scratch):
     assert sorted(map(str, sinks.read_published(spark, path).collect())) == before
     again = stages.compact_published(spark, path).collect()
     assert {r["files_before"] for r in again} == {1}
+
+
+def test_sorted_batches_are_not_moved_after_cleaning(spark, scratch):
+    write_sorted_batches(transformed_rows(spark), f"{scratch}/s")
+    assert len(glob.glob(f"{scratch}/s/batch_id=*/*.parquet")) == 2
+    rows = read_with_position(spark, f"{scratch}/s").where("batch_id = '20250605'").orderBy("position").collect()
+    assert [r["position"] for r in rows] == [*range(1, 9)]
+    assert [r["sensor_id"] for r in rows] == ["007"] * 4 + ["s2"] * 4
