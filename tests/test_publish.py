@@ -133,6 +133,15 @@ def test_compaction_leaves_one_file_and_every_row(spark, scratch):
     assert {r["files_before"] for r in again} == {1}
 
 
+def test_merge_stores_the_rewritten_rows_aside_without_a_folder_for_each_sensor(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stages, "new_run_dir", lambda _, name: f"{scratch}/aside-{name}")
+    df = transformed_rows(spark)
+    for _ in range(2):
+        stages.merge_published(spark, df, f"{scratch}/p")
+    assert bag(sinks.read_published(spark, f"{scratch}/p")) == bag(df)
+    assert glob.glob(f"{scratch}/aside-merge/*.parquet") and not glob.glob(f"{scratch}/aside-merge/*=*")
+
+
 def test_sorted_batches_are_not_moved_after_cleaning(spark, scratch):
     write_sorted_batches(transformed_rows(spark), f"{scratch}/s")
     assert len(glob.glob(f"{scratch}/s/batch_id=*/*.parquet")) == 2
