@@ -142,6 +142,11 @@ def test_merge_stores_the_rewritten_rows_aside_without_a_folder_for_each_sensor(
     assert glob.glob(f"{scratch}/aside-merge/*.parquet") and not glob.glob(f"{scratch}/aside-merge/*=*")
 
 
+def test_published_files_have_no_checksum_files_beside_them(spark, scratch):
+    sinks.write_published(transformed_rows(spark), f"{scratch}/p")
+    assert glob.glob(f"{scratch}/p/*/*/*.parquet") and not glob.glob(f"{scratch}/p/*/*/.*.crc")
+
+
 def test_sorted_batches_are_not_moved_after_cleaning(spark, scratch):
     write_sorted_batches(transformed_rows(spark), f"{scratch}/s")
     assert len(glob.glob(f"{scratch}/s/batch_id=*/*.parquet")) == 2
