@@ -15,6 +15,7 @@ from fieldlake.operators.enrich import enrich
 from fieldlake.plans import intake, publishing, stages
 from fieldlake.plans.publishing import read_with_position, write_sorted_batches
 from fieldlake.schema import ENRICHED_COLUMNS
+from fieldlake.session import configure
 from fieldlake.sinks import parquet as sinks
 
 from .rows import hourly, raw
@@ -153,3 +154,18 @@ def test_sorted_batches_are_not_moved_after_cleaning(spark, scratch):
     rows = read_with_position(spark, f"{scratch}/s").where("batch_id = '20250605'").orderBy("position").collect()
     assert [r["position"] for r in rows] == [*range(1, 9)]
     assert [r["sensor_id"] for r in rows] == ["007"] * 4 + ["s2"] * 4
+
+
+def test_folders_of_all_dates_are_listed_in_one_job(spark, scratch):
+    configure(spark)
+    path = os.path.join(scratch, "published")
+    rows = spark.range(3 * 40).selectExpr("id AS value", "date_add(DATE'2025-06-01', int(id % 3)) AS date", "id AS sensor_id")
+    rows.coalesce(1).write.partitionBy("date", "sensor_id").parquet(path)
+    context = spark.sparkContext
+    context.setJobGroup("listing", "")
+    try:
+        stored = sinks.read_published(spark, path)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("listing")) == 1
+    assert stored.select("date", "sensor_id").distinct().count() == 3 * 40
