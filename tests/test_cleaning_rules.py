@@ -230,3 +230,20 @@ def test_pooled_statistics_leave_readings_in_place(spark):
     joins, moves = joins_and_moves(C.clean_across_batches(raw(spark, {})))
     assert joins == 0
     assert moves[0] == "sensor_id"  # a reading is kept once, whichever batches hold it
+
+
+def test_readings_set_aside_move_once_and_have_their_first_reason(spark):
+    same = {"msg_seq": 7, "battery_level": math.nan}
+    rows = [
+        same, same, same, {"value": 21.0},
+        {"value": math.nan}, {"sensor_id": None, "timestamp": "noon"},
+        {"batch_id": "20250606", "timestamp": "noon"}, {"batch_id": "20250606", "value": 22.0},
+        {"batch_id": None, "timestamp": "noon"}, {"batch_id": None, "value": 23.0},
+    ]
+    found = C.set_aside(raw(spark, *rows))
+    counts = {(r["batch_id"], r["reason"]): r["count"] for r in found.groupBy("batch_id", "reason").count().collect()}
+    assert counts == {
+        ("20250605", "repeat"): 2, ("20250605", "incomplete"): 2,
+        ("20250606", "bad_timestamp"): 1, ("20250606", "bad_batch"): 1, (None, "bad_timestamp"): 1,
+    }
+    assert joins_and_moves(found) == (0, ["batch_id"])
